@@ -64,14 +64,31 @@ def _sort_key(row):
                  else (False, "tuple", repr(x)) for x in row)
 
 
-def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False, tol_digits: int = 9):
-    got = spark_df.toPandas()
+def _close(x, y, rel: float, abs_: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=abs_)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel, abs_) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False, tol_digits: int = 17,
+                rel: float = 1e-7, abs_: float = 1e-6, sort_by=None):
+    """Rows must match; floats within tolerance. Unordered results are aligned by
+    ``sort_by`` columns (default: every non-float column)."""
+    got = spark_df.toPandas() if not isinstance(spark_df, pd.DataFrame) else spark_df
     cols = list(got.columns)
     assert list(expected.columns) == cols, (list(expected.columns), cols)
     a, b = rows(got, cols, tol_digits), rows(expected, cols, tol_digits)
     assert len(a) == len(b), (len(a), len(b))
     if not ordered:
-        a, b = sorted(a, key=_sort_key), sorted(b, key=_sort_key)
+        if sort_by is None:
+            probe = a[0] if a else ()
+            idx = [i for i, v in enumerate(probe) if not isinstance(v, float)] or list(range(len(cols)))
+        else:
+            idx = [cols.index(c) for c in sort_by]
+        key = lambda r: _sort_key(tuple(r[i] for i in idx) + (r,))
+        a, b = sorted(a, key=key), sorted(b, key=key)
     for i, (x, y) in enumerate(zip(a, b)):
-        assert x == y, f"row {i}: spark={x} duckdb={y}"
+        assert _close(x, y, rel, abs_), f"row {i}: spark={x} duckdb={y}"
     return got

@@ -37,7 +37,8 @@ def day_name(d: Column) -> Column:
 
 def minute_boundaries_crossed(start: Column, end: Column) -> Column:
     """Whole minutes between the minute-truncated bounds: 00:00:59 to 00:01:01 is 1."""
-    return F.timestampdiff("MINUTE", F.date_trunc("minute", start), F.date_trunc("minute", end))
+    micros = F.unix_micros(F.date_trunc("minute", end)) - F.unix_micros(F.date_trunc("minute", start))
+    return F.floor(micros / F.lit(60_000_000)).cast("bigint")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
