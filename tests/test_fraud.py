@@ -59,3 +59,12 @@ def test_fraud_features_equal_parts(spark, sf001, tmp_path):
     assert joined.count() == table.count() == features.dedupe_payments_job(spark, sf001).count()
     assert joined.where("txn_count_600s <> txn_count_window").count() == 0
     assert joined.where("NOT (amount_zscore <=> z2)").count() == 0
+
+
+def test_learned_score_beats_chance_on_held_out_payments(spark, sf001):
+    from txnlake.operators import scoring
+    scored = features.learned_fraud_score_job(spark, sf001).cache()
+    assert scored.count() == features.dedupe_payments_job(spark, sf001).count()
+    assert scored.where("fraud_score < 0 OR fraud_score > 1 OR fraud_score IS NULL").count() == 0
+    assert scored.where("is_holdout").count() > 0
+    assert scoring.holdout_auc(scored) > 0.8
