@@ -19,6 +19,9 @@ WINDOW_SLIDE = "1 minute"
 MAX_TXN_PER_WINDOW = 5
 HIGH_AMOUNT_LIMIT = 10_000_000
 MAX_TRAVEL_KMH = 900.0
+#: The city reference list is broadcast only up to this many rows; a larger list
+#: is joined by a shuffle instead.
+MAX_BROADCAST_CITIES = 100_000
 
 
 def _clock(clock: Column | None) -> Column:
@@ -118,14 +121,16 @@ def with_city_coords(df: DataFrame, cities: DataFrame, city_col: str = "location
                      prefix: str = "") -> DataFrame:
     """Attach ``lat``/``lon`` by case- and space-insensitive city name.
 
-    The city table is a small fixed reference list (one row per city); it is
-    reduced to one row per normalised name and broadcast.
+    The city table is a small reference list (one row per city); it is reduced
+    to one row per normalised name and broadcast after its row count is checked.
     """
     coords = (cities.select(norm_city(F.col("city")).alias("__ck"), "lat", "lon")
               .groupBy("__ck").agg(F.first("lat").alias(f"{prefix}lat"),
                                    F.first("lon").alias(f"{prefix}lon")))
+    if cities.count() <= MAX_BROADCAST_CITIES:
+        coords = F.broadcast(coords)
     return (df.withColumn("__ck", norm_city(F.col(city_col)))
-            .join(F.broadcast(coords), "__ck", "left").drop("__ck"))
+            .join(coords, "__ck", "left").drop("__ck"))
 
 
 def geo_anomaly_alerts(silver_df: DataFrame, cities: DataFrame, kmh: float = MAX_TRAVEL_KMH,

@@ -64,7 +64,7 @@ def train_and_score(features: DataFrame, labels: DataFrame, holdout_share: float
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", maxIter=100,
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", maxIter=40, tol=1e-5,
                            regParam=0.001)])
     model = pipeline.fit(train.withColumn("w", weight))
     scored = model.transform(data.withColumn("w", F.lit(1.0)))
