@@ -50,15 +50,35 @@ def test_dedupe_keeps_first_ingested(spark, sf001):
     assert out.exceptAll(silver(spark, sf001)).count() == 0
 
 
-def test_fraud_features_equal_parts(spark, sf001, tmp_path):
-    table = features.fraud_features_job(spark, sf001, out_path=str(tmp_path / "ff"))
-    z = features.amount_zscore_job(spark, sf001).select("transaction_id", "amount_zscore")
-    rv = features.rolling_velocity_job(spark, sf001).select("transaction_id", "txn_count_window")
-    joined = table.join(z.withColumnRenamed("amount_zscore", "z2"), "transaction_id") \
-        .join(rv, "transaction_id")
-    assert joined.count() == table.count() == features.dedupe_payments_job(spark, sf001).count()
-    assert joined.where("txn_count_600s <> txn_count_window").count() == 0
-    assert joined.where("NOT (amount_zscore <=> z2)").count() == 0
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fraud_features_equal_parts(spark, folder, sf001, odd, tmp_path):
+    import math
+    root = sf001 if folder == "sf0.01" else odd
+    table = features.fraud_features_job(spark, root, out_path=str(tmp_path / "ff")).toPandas()
+    parts = {
+        "rv": features.rolling_velocity_job(spark, root).toPandas(),
+        "z": features.amount_zscore_job(spark, root).toPandas(),
+        "g": features.geo_distance_job(spark, root).toPandas(),
+        "h": features.hour_rarity_job(spark, root).toPandas(),
+        "c": features.cross_source_job(spark, root).toPandas(),
+    }
+    assert len(table) == features.dedupe_payments_job(spark, root).count()
+    m = table
+    for p in parts.values():
+        m = m.merge(p.drop(columns=[c for c in ("user_id", "transaction_timestamp", "amount") if c in p]),
+                    on="transaction_id", suffixes=("", "_part"))
+    assert len(m) == len(table)
+    pairs = [("txn_count_600s", "txn_count_window"), ("amount_sum_600s", "amount_sum_window"),
+             ("amount_zscore", "amount_zscore_part"), ("distance_km", "distance_km_part"),
+             ("speed_kmh", "speed_kmh_part"), ("hour_share", "hour_share_part"),
+             ("sources_3600s", "sources_in_window")]
+    for a, b in pairs:
+        for x, y in zip(m[a], m[b]):
+            nx = x is None or (isinstance(x, float) and math.isnan(x))
+            ny = y is None or (isinstance(y, float) and math.isnan(y))
+            assert nx == ny, (a, x, y)
+            if not nx:
+                assert math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9), (a, x, y)
 
 
 def test_learned_score_beats_chance_on_held_out_payments(spark, sf001):
