@@ -162,7 +162,7 @@ def all_fraud_alerts(silver_df: DataFrame, cities: DataFrame, clock: Column | No
             .select(*GOLD_ALERT_COLUMNS))
 
 
-# ---- reference SQL (DuckDB). Windows are listed by joining each payment to its
+# ---- cross-check SQL (DuckDB). Windows are listed by joining each payment to its
 # ten window starts; detected_at is the job clock and is not compared. -----------------
 
 _PAY_MINUTES = """

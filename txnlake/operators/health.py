@@ -110,7 +110,7 @@ def health_alerts(log: DataFrame, silver_df: DataFrame) -> DataFrame:
     return er.unionByName(lat).unionByName(lag)
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------------
+# ---- cross-check SQL (DuckDB) -----------------------------------------------------------
 
 _LOG = """
   SELECT request_id, any_value(source) AS source, any_value(received_at) AS received_at,

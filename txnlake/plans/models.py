@@ -153,7 +153,7 @@ def dim_time_job(spark: SparkSession, root: str) -> DataFrame:
     return dim_time(_stg(spark, root))
 
 
-# ---- reference SQL (DuckDB, tables registered as views) -----------------------------
+# ---- cross-check SQL (DuckDB, tables registered as views) -----------------------------
 
 STG_TRANSACTIONS_SQL = """
 SELECT transaction_id, user_id, CAST(amount AS DECIMAL(18,2)) AS amount,

@@ -97,7 +97,7 @@ def user_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return user_activity(models.mart_user_summary(models._stg(spark, root)))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------
+# ---- cross-check SQL (DuckDB) ----------------------------------------------------------
 
 OVERVIEW_STATS_SQL = """
 SELECT count(*) AS total_transactions, count(DISTINCT user_id) AS unique_users,
