@@ -111,3 +111,18 @@ def test_error_rate_stream_equals_closed_batch_windows(spark, sf001):
     want = health_jobs.ingest_error_rate_job(spark, sf001).where(F.col("window_end") <= F.lit(cut))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_jobs_with_nothing_accepted(spark, tmp_path):
+    # Made-up lake holding one malformed payment message and one malformed alert.
+    from txnlake.sources.tables import MESSAGE_SCHEMA
+    lake = tmp_path / "lake"
+    lake.mkdir()
+    spark.createDataFrame([("payments.bca", 0, 1, None, "{bad", None)], MESSAGE_SCHEMA) \
+        .write.parquet(str(lake / "payment_messages.parquet"))
+    spark.createDataFrame([("fraud.alerts", 0, 1, None, "{bad", None)], MESSAGE_SCHEMA) \
+        .write.parquet(str(lake / "alert_messages.parquet"))
+    assert jobs.ingest_payments_stream_job(spark, str(lake)).count() == 0
+    assert jobs.alerts_sink_stream_job(spark, str(lake)).count() == 0
+    assert jobs.dedupe_gold_alerts_stream_job(spark, str(lake)).count() == 0
+    assert ingest.gateway_publish_payments_job(spark, str(lake)).count() == 0

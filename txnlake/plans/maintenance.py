@@ -31,4 +31,4 @@ def compact_payments_job(spark: SparkSession, root: str, out_path: str | None =
     pin_utc(spark)
     path = out_path or f"{run_folder(spark, 'compact')}/payments"
     m.compact_by_date(silver(spark, root), path)
-    return read_back(spark, path).select(*SILVER_COLUMNS)
+    return read_back(spark, path, schema=SILVER_SCHEMA).select(*SILVER_COLUMNS)
