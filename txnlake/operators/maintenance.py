@@ -129,3 +129,19 @@ SELECT t.table_name, coalesce(c.n, 0)::BIGINT AS compacted_files, coalesce(c.b,
 FROM t LEFT JOIN c USING (table_name) LEFT JOIN e USING (table_name)
 ORDER BY t.table_name
 """
+
+
+def catalog_compact(spark, catalog: str, table: str, target_bytes: int = TARGET_BYTES):
+    """With an Iceberg catalog: rewrite files under half or over twice the target."""
+    opts = (f"map('target-file-size-bytes', '{target_bytes}', 'min-file-size-bytes', '{target_bytes // 2}', "
+            f"'max-file-size-bytes', '{2 * target_bytes}')")
+    return spark.sql(f"CALL {catalog}.system.rewrite_data_files(table => '{table}', options => {opts})")
+
+
+def catalog_expire(spark, catalog: str, table: str, now: dt.datetime = DEFAULT_NOW,
+                   max_age: dt.timedelta = MAX_AGE):
+    """With an Iceberg catalog: expire commits older than ``now - max_age`` (UTC);
+    the catalog always keeps the current snapshot."""
+    cutoff = (now - max_age).astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    return spark.sql(f"CALL {catalog}.system.expire_snapshots(table => '{table}', "
+                     f"older_than => TIMESTAMP '{cutoff}', retain_last => 1)")

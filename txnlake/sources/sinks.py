@@ -48,3 +48,14 @@ def materialize(df: DataFrame, name: str, kind: str = "table", root: str | None
     stored = read_back(spark, path)
     stored.createOrReplaceTempView(name)
     return stored
+
+
+def write_topic(messages: DataFrame, bootstrap: str, topic: str | None = None) -> None:
+    """Publish ``(topic, msg_key, msg_value)`` rows to a broker (needs the Kafka
+    connector). Without ``topic`` each row goes to its own ``topic`` column."""
+    out = messages.select(*(["topic"] if topic is None else []),
+                          messages["msg_key"].alias("key"), messages["msg_value"].alias("value"))
+    writer = out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+    if topic is not None:
+        writer = writer.option("topic", topic)
+    writer.save()
