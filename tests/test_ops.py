@@ -15,6 +15,7 @@ CASES = [
     (hj.ingest_latency_p95_job, health.INGEST_LATENCY_P95_SQL, ["source", "window_start"]),
     (hj.silver_writer_lag_job, health.SILVER_WRITER_LAG_SQL, ["window_start"]),
     (hj.sustained_health_alerts_job, health.SUSTAINED_HEALTH_ALERTS_SQL, None),
+    (hj.alert_delivery_lag_job, health.ALERT_DELIVERY_LAG_SQL, ["window_start"]),
     (qj.silver_quality_suite_job, quality.SILVER_QUALITY_SUITE_SQL, ["column_name", "check_name"]),
     (mj.compaction_plan_job, maintenance.COMPACTION_PLAN_SQL, None),
     (mj.expire_snapshots_job, maintenance.EXPIRE_SNAPSHOTS_SQL, None),
@@ -123,3 +124,16 @@ def test_expiry_spares_current(spark, sf001):
     cur = spark.read.parquet(f"{sf001}/table_snapshots.parquet").where("is_current")
     assert out.join(cur, "snapshot_id", "left_semi").count() == 0
     assert out.where(out.committed_at >= dt.datetime(2025, 12, 25)).count() == 0
+
+
+def test_quarantine_summary_counts(spark, sf001):
+    from txnlake.plans.ingest import validate_payment_messages_job
+    got = hj.quarantine_summary_job(spark, sf001)
+    outcomes = validate_payment_messages_job(spark, sf001)
+    assert got.agg({"rejected": "sum"}).first()[0] == outcomes.where("NOT accepted").count()
+    assert got.where("reject_share <= 0 OR reject_share > 1").count() == 0
+    by_code = {r.error_code: r.n for r in outcomes.where("NOT accepted").groupBy("error_code")
+               .count().withColumnRenamed("count", "n").collect()}
+    got_code = {r.error_code: r.n for r in got.groupBy("error_code").agg({"rejected": "sum"})
+                .withColumnRenamed("sum(rejected)", "n").collect()}
+    assert by_code == got_code

@@ -52,6 +52,8 @@ JOBS = {
     "ingest_latency_p95_approx": health.ingest_latency_p95_approx_job,
     "silver_writer_lag": health.silver_writer_lag_job,
     "sustained_health_alerts": health.sustained_health_alerts_job,
+    "quarantine_summary": health.quarantine_summary_job,
+    "alert_delivery_lag": health.alert_delivery_lag_job,
     "silver_quality_suite": quality.silver_quality_suite_job,
     "gold_alert_quality_suite": quality.gold_alert_quality_suite_job,
     "daily_refresh": refresh.daily_refresh_job,

@@ -88,7 +88,8 @@ def decode_alerts(messages: DataFrame, strict: bool = True) -> DataFrame:
         "detected_at": _timestamp(v, "detected_at"),
     }
     obj = is_json_object(v)
-    out = parsed.select("topic", "topic_partition", "msg_offset", obj.alias("__obj"),
+    carried = [c for c in ("topic", "topic_partition", "msg_offset", "broker_ts") if c in messages.columns]
+    out = parsed.select(*carried, obj.alias("__obj"),
                         *[c.alias(k) for k, c in cols.items()])
     if not strict:
         return out.where("__obj").select(*GOLD_ALERT_COLUMNS)

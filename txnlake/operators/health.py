@@ -70,6 +70,32 @@ def writer_lag(silver_df: DataFrame, limit_seconds: float = 600.0) -> DataFrame:
                     "rows", "max_lag_s", (F.col("max_lag_s") > F.lit(limit_seconds)).alias("breach")))
 
 
+def quarantine_summary(parsed: DataFrame) -> DataFrame:
+    """Rejected payment messages per UTC day of broker time, route and error code,
+    with the share of that day's messages on the route (from ``parse_messages``)."""
+    day = F.to_date("broker_ts").alias("day")
+    g = (parsed.groupBy(day, F.col("route"), "error_code")
+         .agg(F.count(F.lit(1)).alias("n"),
+              F.count(F.when(F.col("error_code").isNotNull(), 1)).alias("rejected")))
+    per_route = F.sum("n").over(Window.partitionBy("day", "route"))
+    return (g.withColumn("messages", per_route)
+            .where(F.col("rejected") > 0)
+            .select("day", "route", "error_code", "rejected", "messages",
+                    (F.col("rejected").cast("double") / F.col("messages")).alias("reject_share")))
+
+
+def alert_delivery_lag(decoded_alerts: DataFrame, limit_seconds: float = 600.0) -> DataFrame:
+    """Per 5-minute window of broker time: alerts delivered and the largest delay
+    from detection to the broker, flagged above ``limit_seconds``."""
+    lag_s = seconds_between(F.col("detected_at"), F.col("broker_ts"))
+    return (decoded_alerts.where(F.col("detected_at").isNotNull())
+            .withColumn("w", F.window("broker_ts", WINDOW))
+            .groupBy("w")
+            .agg(F.count(F.lit(1)).alias("alerts"), F.max(lag_s).alias("max_delay_s"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "alerts", "max_delay_s", (F.col("max_delay_s") > F.lit(limit_seconds)).alias("breach")))
+
+
 def sustained(series: DataFrame, keys: list[str], hold_seconds: int,
               window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Maximal runs of consecutive breaching windows per series key that last
@@ -145,6 +171,19 @@ SELECT time_bucket(INTERVAL 5 MINUTE, timezone('UTC', ingested_at)) AS window_st
 FROM payments GROUP BY 1
 """
 
+ALERT_DELIVERY_LAG_SQL = """
+WITH a AS (
+  SELECT broker_ts, TRY_CAST(json_extract_string(TRY(json(msg_value)), '$.detected_at') AS TIMESTAMPTZ) AS d,
+         json_type(TRY(json(msg_value)), '$.detected_at') AS t
+  FROM alert_messages
+)
+SELECT time_bucket(INTERVAL 5 MINUTE, timezone('UTC', broker_ts)) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, timezone('UTC', broker_ts)) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS alerts, max((epoch_us(broker_ts) - epoch_us(d)) / 1e6) AS max_delay_s,
+       max((epoch_us(broker_ts) - epoch_us(d)) / 1e6) > 600 AS breach
+FROM a WHERE d IS NOT NULL AND t = 'VARCHAR' GROUP BY 1
+"""
+
 SUSTAINED_HEALTH_ALERTS_SQL = f"""
 WITH er AS ({INGEST_ERROR_RATE_SQL}), lat AS ({INGEST_LATENCY_P95_SQL}), lag AS ({SILVER_WRITER_LAG_SQL}),
 s AS (

@@ -142,6 +142,9 @@ def catalog_expire(spark, catalog: str, table: str, now: dt.datetime = DEFAULT_N
                    max_age: dt.timedelta = MAX_AGE):
     """With an Iceberg catalog: expire commits older than ``now - max_age`` (UTC);
     the catalog always keeps the current snapshot."""
+    from txnlake.session import pin_utc
+
+    pin_utc(spark)  # the cutoff literal below carries no zone
     cutoff = (now - max_age).astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     return spark.sql(f"CALL {catalog}.system.expire_snapshots(table => '{table}', "
                      f"older_than => TIMESTAMP '{cutoff}', retain_last => 1)")
