@@ -88,3 +88,37 @@ def test_learned_score_beats_chance_on_held_out_payments(spark, sf001):
     assert scored.where("fraud_score < 0 OR fraud_score > 1 OR fraud_score IS NULL").count() == 0
     assert scored.where("is_holdout").count() > 0
     assert scoring.holdout_auc(scored) > 0.8
+
+
+def test_alert_decoding_rules(spark):
+    """Made-up alert messages covering the Gold sink's decoding rules."""
+    import json
+    from txnlake.operators.alert_codec import decode_alerts, gold_rows, quarantined
+    good = {"user_id": "u1", "window_start": "2025-07-01T10:00:00Z", "window_end": "2025-07-01 10:10:00",
+            "txn_count": 6, "total_amount": 100.005, "transaction_ids": ["a", None], "sources": ["bca"],
+            "alert_type": " velocity", "detected_at": "2025-07-01T10:25:00.123456+07:00"}
+    cases = [
+        json.dumps(good),
+        json.dumps(dict(good, txn_count=0)),
+        json.dumps(dict(good, user_id=None)),
+        json.dumps(dict(good, txn_count=3000000000)),
+        json.dumps(dict(good, window_start="soon")),
+        json.dumps(dict(good, total_amount="12.5")),
+        '{"user_id": "u1", "user_id": "u2"}',
+        "[1, 2]",
+        json.dumps(good)[:40],
+    ]
+    msgs = spark.createDataFrame([("fraud.alerts", 0, i, None, v, None) for i, v in enumerate(cases)],
+                                 "topic string, topic_partition int, msg_offset bigint, msg_key string, "
+                                 "msg_value string, broker_ts timestamp")
+    decoded = decode_alerts(msgs)
+    rows = {r.msg_offset: r for r in decoded.where("__ok").collect()}
+    assert set(rows) == {0, 1}
+    r = rows[0]
+    assert str(r.total_amount) == "100.01" and r.alert_type == " velocity"
+    assert r.transaction_ids == ["a", None] and r.cities is None
+    assert r.detected_at.isoformat() == "2025-07-01T03:25:00.123456"
+    assert r.window_end.isoformat() == "2025-07-01T10:10:00"
+    assert rows[1].txn_count == 0
+    assert gold_rows(decoded).count() == 2
+    assert sorted(x.msg_offset for x in quarantined(decoded).collect()) == [2, 3, 4, 5, 6, 7, 8]
