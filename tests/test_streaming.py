@@ -126,3 +126,14 @@ def test_jobs_with_nothing_accepted(spark, tmp_path):
     assert jobs.alerts_sink_stream_job(spark, str(lake)).count() == 0
     assert jobs.dedupe_gold_alerts_stream_job(spark, str(lake)).count() == 0
     assert ingest.gateway_publish_payments_job(spark, str(lake)).count() == 0
+
+
+def test_long_running_stream_processes_and_stops(spark, sf001, tmp_path):
+    out = str(tmp_path / "gold")
+    q = jobs.run_alert_sink(spark, sf001, out, once=False)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = spark.read.parquet(f"{out}/gold").drop("batch_id")
+    assert got.count() == alert_jobs.gold_from_messages(spark, sf001).count()

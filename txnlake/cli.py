@@ -2,6 +2,8 @@
 
     python -m txnlake.cli <job> <lake-folder> <output-folder> [--format parquet]
     python -m txnlake.cli --list
+    python -m txnlake.cli --stream <ingest|velocity|alert_sink|dedupe_payments|error_rate> <lake> <out>
+        [--bootstrap host:port]
 
 Cluster settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or the environment's Spark defaults.
@@ -73,6 +75,15 @@ JOBS = {
     "ingest_error_rate_stream": streams.ingest_error_rate_stream_job,
 }
 
+#: Long-running streams: ``run_*(spark, lake, out, once=False)`` in 5-minute micro-batches.
+STREAMS = {
+    "ingest": streams.run_ingest,
+    "velocity": streams.run_velocity_alerts,
+    "alert_sink": streams.run_alert_sink,
+    "dedupe_payments": streams.run_dedupe_payments,
+    "error_rate": streams.run_error_rate,
+}
+
 #: Jobs whose report must pass; the run exits non-zero when a check fails.
 SUITES = {"silver_quality_suite", "gold_alert_quality_suite", "daily_refresh"}
 
@@ -84,14 +95,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("out", nargs="?")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--stream", action="store_true", help="run a long-running stream")
+    parser.add_argument("--bootstrap", default=None, help="broker for ingest and alert_sink")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted(STREAMS if args.stream else JOBS)))
         return 0
     builder = SparkSession.builder.appName(f"txnlake-{args.job}")
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
+    if args.stream:
+        kwargs = {"bootstrap": args.bootstrap} if args.job in ("ingest", "alert_sink") else {}
+        STREAMS[args.job](spark, args.lake, args.out, once=False, **kwargs).awaitTermination()
+        return 0
     result = JOBS[args.job](spark, args.lake)
     result.write.mode("overwrite").format(args.format).save(args.out)
     if args.job in SUITES:
