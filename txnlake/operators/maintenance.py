@@ -64,19 +64,17 @@ def maintenance_report(files: DataFrame, snapshots: DataFrame, target_bytes: int
             .orderBy("table_name"))
 
 
-def compact_by_date(df: DataFrame, out_path: str, ts_col: str = "transaction_timestamp",
+def compact_by_date(df: DataFrame, out_path: str, input_bytes: int, ts_col: str = "transaction_timestamp",
                     target_bytes: int = TARGET_BYTES, partition_col: str = "event_date") -> None:
     """Rewrite ``df`` into ``out_path`` partitioned by UTC event date, with files near
     ``target_bytes``. Never writes in place.
 
-    Sizes come from the input's own file sizes: bytes per row = total input bytes /
-    rows. Each date gets ``ceil(rows * bytes_per_row / target)`` file slots; rows are
+    Sizes come from the input's own files: bytes per row = ``input_bytes`` (the
+    table folder's size from file system metadata) / rows. Each date gets ``ceil(rows * bytes_per_row / target)`` file slots; rows are
     spread over the slots by hash and range-partitioned on the global slot number,
     and ``maxRecordsPerFile`` caps any file at about one target.
     """
     spark = df.sparkSession
-    meta = df.select("_metadata.file_path", "_metadata.file_size").distinct() \
-        .agg(F.sum("file_size").alias("b")).first()
     day = F.to_date(F.col(ts_col))
     per_day = df.groupBy(day.alias(partition_col)).count()
     total_rows = per_day.agg(F.sum("count")).first()[0] or 0
@@ -84,7 +82,7 @@ def compact_by_date(df: DataFrame, out_path: str, ts_col: str = "transaction_tim
         df.withColumn(partition_col, day).write.mode("errorifexists").partitionBy(partition_col) \
             .parquet(out_path)
         return
-    bytes_per_row = max(1.0, float(meta["b"] or 0) / total_rows)
+    bytes_per_row = max(1.0, float(input_bytes) / total_rows)
     rows_per_file = max(1, int(target_bytes / bytes_per_row))
     # One row per date: its slot count and the first global slot number.
     slots = (per_day.withColumn("__n", F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_file))))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.operators import maintenance as m
 from txnlake.session import pin_utc, run_folder
-from txnlake.sources.sinks import read_back
-from txnlake.sources.tables import SILVER_COLUMNS, SILVER_SCHEMA, read_table, silver
+from txnlake.sources.sinks import path_bytes, read_back
+from txnlake.sources.tables import SILVER_COLUMNS, SILVER_SCHEMA, read_table, silver, table_path
 
 
 def compaction_plan_job(spark: SparkSession, root: str) -> DataFrame:
@@ -30,5 +30,5 @@ def compact_payments_job(spark: SparkSession, root: str, out_path: str | None =
     """Rewrite Silver into a separate copy partitioned by event date; returns the copy."""
     pin_utc(spark)
     path = out_path or f"{run_folder(spark, 'compact')}/payments"
-    m.compact_by_date(silver(spark, root), path)
+    m.compact_by_date(silver(spark, root), path, path_bytes(spark, table_path(root, "payments")))
     return read_back(spark, path, schema=SILVER_SCHEMA).select(*SILVER_COLUMNS)

@@ -10,6 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path`` from the file system's metadata (no data is read)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                  fmt: str = "parquet") -> None:
     writer = df.write.mode("append").format(fmt)
