@@ -122,3 +122,12 @@ def test_alert_decoding_rules(spark):
     assert rows[1].txn_count == 0
     assert gold_rows(decoded).count() == 2
     assert sorted(x.msg_offset for x in quarantined(decoded).collect()) == [2, 3, 4, 5, 6, 7, 8]
+
+
+def test_late_rows_do_not_depend_on_bucketing(spark, sf001):
+    from txnlake.sources.tables import silver
+    s = silver(spark, sf001)
+    one = dedupe.late_payments(s, buckets=1)
+    many = dedupe.late_payments(s, buckets=13)
+    assert one.count() == many.count() > 0
+    assert one.exceptAll(many).count() == 0

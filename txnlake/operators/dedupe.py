@@ -27,29 +27,34 @@ def dedupe_payments(silver_df: DataFrame) -> DataFrame:
                       else F.col(f"__best.{c}").alias(c) for c in cols]))
 
 
-def late_payments(silver_df: DataFrame, delay_seconds: int = 900) -> DataFrame:
+def late_payments(silver_df: DataFrame, delay_seconds: int = 900, buckets: int | None = None) -> DataFrame:
     """Rows that an event-time watermark of ``delay_seconds`` would drop when rows
     arrive in ``ingested_at`` order.
 
     The watermark before a row is the largest event time among rows ingested
-    strictly earlier, minus the delay. It is computed as a running maximum over
-    ingestion instants: first the per-instant maximum (a partial aggregate), then a
-    prefix maximum over the distinct instants. The prefix runs over a
-    range-partitioned, per-partition running max plus a tiny table of partition
-    maxima, so no single task sees the whole table.
+    strictly earlier, minus the delay. It is a running maximum over ingestion
+    instants: first the per-instant maximum (a partial aggregate, so a burst of
+    rows at one instant is one row), then a prefix maximum over the instants.
+    The instants are split into ``buckets`` ranges at approximate quantiles
+    (balanced whatever the arrival pattern); each range takes its own running
+    maximum, and the maxima of all earlier ranges (one row per range) are added.
     """
+    from pyspark.ml.feature import Bucketizer
+
+    spark = silver_df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_instant = (silver_df.groupBy("ingested_at")
-                   .agg(F.max("transaction_timestamp").alias("__inst_max")))
-    # Range-partition the instants, take each partition's running max, then add the
-    # maxima of all earlier partitions (one row per partition).
-    ranged = per_instant.repartitionByRange("ingested_at").withColumn(
-        "__part", F.spark_partition_id())
-    w_in = Window.partitionBy("__part").orderBy("ingested_at").rowsBetween(
-        Window.unboundedPreceding, -1)
+                   .agg(F.max("transaction_timestamp").alias("__inst_max"))
+                   .withColumn("__us", F.unix_micros("ingested_at").cast("double")))
+    probs = [i / n for i in range(1, n)]
+    cuts = per_instant.agg(F.percentile_approx("__us", probs, 10_000).alias("q")).first()["q"] if n > 1 else []
+    splits = [float("-inf")] + sorted(set(cuts or [])) + [float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="__us", outputCol="__part").transform(per_instant)
+    w_in = Window.partitionBy("__part").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__run", F.max("__inst_max").over(w_in))
-    part_max = ranged.groupBy("__part").agg(F.max("__inst_max").alias("__pmax"),
-                                            F.min("ingested_at").alias("__pfirst"))
-    w_parts = Window.orderBy("__pfirst").rowsBetween(Window.unboundedPreceding, -1)
+    part_max = ranged.groupBy("__part").agg(F.max("__inst_max").alias("__pmax"))
+    w_parts = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: a table bounded by ``buckets``, safe to broadcast.
     carry = part_max.withColumn("__carry", F.max("__pmax").over(w_parts)).select("__part", "__carry")
     marks = (local.join(F.broadcast(carry), "__part")
              .select("ingested_at",
