@@ -48,7 +48,7 @@ def late_payments(silver_df: DataFrame, delay_seconds: int = 900, buckets: int |
                    .withColumn("__us", F.unix_micros("ingested_at").cast("double")))
     probs = [i / n for i in range(1, n)]
     cuts = per_instant.agg(F.percentile_approx("__us", probs, 10_000).alias("q")).first()["q"] if n > 1 else []
-    splits = [float("-inf")] + sorted(set(cuts or [])) + [float("inf")]
+    splits = [float("-inf")] + sorted(set(cuts or [0.0])) + [float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="__us", outputCol="__part").transform(per_instant)
     w_in = Window.partitionBy("__part").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__run", F.max("__inst_max").over(w_in))
