@@ -119,8 +119,12 @@ def test_compaction_keeps_rows(spark, sf001, tmp_path):
     assert len(days) == src.selectExpr("to_date(transaction_timestamp)").distinct().count()
 
 
-def test_expiry_spares_current(spark, sf001):
-    out = mj.expire_snapshots_job(spark, sf001)
+def test_expiry_spares_current(spark, sf001, tmp_path):
+    out = mj.expire_snapshots_job(spark, sf001, out_path=str(tmp_path / "h"))
+    kept = spark.read.parquet(str(tmp_path / "h"))
+    snaps = spark.read.parquet(f"{sf001}/table_snapshots.parquet")
+    assert kept.count() + out.count() == snaps.count()
+    assert kept.where("is_current").count() == snaps.where("is_current").count()
     cur = spark.read.parquet(f"{sf001}/table_snapshots.parquet").where("is_current")
     assert out.join(cur, "snapshot_id", "left_semi").count() == 0
     assert out.where(out.committed_at >= dt.datetime(2025, 12, 25)).count() == 0

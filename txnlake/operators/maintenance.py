@@ -47,6 +47,11 @@ def expirable_snapshots(snapshots: DataFrame, now: dt.datetime = DEFAULT_NOW,
             .select("table_name", "snapshot_id", "committed_at").dropDuplicates(["snapshot_id"]))
 
 
+def retained_history(snapshots: DataFrame, expired: DataFrame) -> DataFrame:
+    """The commit history with the expired commits removed (current ones always stay)."""
+    return snapshots.join(expired.select("snapshot_id"), "snapshot_id", "left_anti").select(*snapshots.columns)
+
+
 def maintenance_report(files: DataFrame, snapshots: DataFrame, target_bytes: int = TARGET_BYTES,
                        now: dt.datetime = DEFAULT_NOW, max_age: dt.timedelta = MAX_AGE) -> DataFrame:
     """Per table: files and bytes compaction rewrites, then commits expiry removes."""

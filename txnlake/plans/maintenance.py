@@ -14,9 +14,14 @@ def compaction_plan_job(spark: SparkSession, root: str) -> DataFrame:
     return m.compaction_plan(read_table(spark, root, "data_files"))
 
 
-def expire_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+def expire_snapshots_job(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """List the expirable commits and write the history without them to a new table."""
     pin_utc(spark)
-    return m.expirable_snapshots(read_table(spark, root, "table_snapshots"))
+    snapshots = read_table(spark, root, "table_snapshots")
+    expired = m.expirable_snapshots(snapshots)
+    path = out_path or f"{run_folder(spark, 'history')}/table_snapshots"
+    m.retained_history(snapshots, expired).write.mode("errorifexists").parquet(path)
+    return expired
 
 
 def table_maintenance_job(spark: SparkSession, root: str) -> DataFrame:
