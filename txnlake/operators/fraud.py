@@ -71,19 +71,29 @@ def velocity_alerts(silver_df: DataFrame, max_count: int = MAX_TXN_PER_WINDOW,
                     clock: Column | None = None) -> DataFrame:
     """Windows with **more than** ``max_count`` payments, as Gold alerts (batch).
 
-    Two passes: a count-only aggregate over all windows (fixed-width buffers,
-    map-side combined), then evidence lists built only for the windows that
-    alert, by joining the windowed payments back on ``(user, window_start)``.
-    Most windows never alert, so lists are never built for them.
+    Two passes: a count-only aggregate over all windows (two columns,
+    fixed-width buffers, map-side combined), then evidence lists for the windows
+    that alert. The second pass keeps only payments whose minute lies in an
+    alerting window (a semi-join on ``(user, minute)`` against that small set)
+    before expanding them into windows, so payments that never alert are never
+    expanded with their text columns.
     """
-    windowed = _windowed(silver_df, size, slide).select(
+    counts = (_windowed(silver_df.select("user_id", "transaction_timestamp", "amount",
+                                         "transaction_id", "source", "location_city"), size, slide)
+              .groupBy("user_id", F.col("w.start").alias("window_start"))
+              .agg(F.count(F.lit(1)).alias("txn_count"))
+              .where(F.col("txn_count") > max_count)
+              .select("user_id", "window_start"))
+    size_minutes = _minutes(size)
+    hot_minutes = (counts.select("user_id", F.explode(F.sequence(
+        F.col("window_start"), F.col("window_start") + F.expr(f"INTERVAL {size_minutes - 1} MINUTES"),
+        F.expr("INTERVAL 1 MINUTE"))).alias("__minute")).distinct())
+    hot_payments = (silver_df.withColumn("__minute", F.date_trunc("minute", "transaction_timestamp"))
+                    .join(hot_minutes, ["user_id", "__minute"], "left_semi"))
+    windowed = _windowed(hot_payments, size, slide).select(
         "user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "amount", "transaction_id", "transaction_timestamp", "source", "location_city")
-    hot = (windowed.groupBy("user_id", "window_start")
-           .agg(F.count(F.lit(1)).alias("txn_count"))
-           .where(F.col("txn_count") > max_count)
-           .select("user_id", "window_start"))
-    return (windowed.join(hot, ["user_id", "window_start"], "left_semi")
+    return (windowed.join(counts, ["user_id", "window_start"], "left_semi")
             .groupBy("user_id", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.sum("amount").cast(TOTAL).alias("total_amount"),
@@ -94,6 +104,13 @@ def velocity_alerts(silver_df: DataFrame, max_count: int = MAX_TXN_PER_WINDOW,
                     F.lit("velocity").alias("alert_type"), _clock(clock).alias("detected_at")))
 
 
+def _minutes(duration: str) -> int:
+    """Whole minutes in a duration such as '10 minutes' or '1 hour'."""
+    n, unit = duration.split()
+    factor = {"minute": 1, "minutes": 1, "hour": 60, "hours": 60}[unit]
+    return int(n) * factor
+
+
 def velocity_alerts_from_windows(windows: DataFrame, max_count: int = MAX_TXN_PER_WINDOW,
                                  clock: Column | None = None) -> DataFrame:
     """Turn ``velocity_windows`` rows into Gold alerts (the streaming form, one pass)."""
