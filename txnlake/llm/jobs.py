@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm import decontaminate, line_dedup, url_reputation
+from txnlake.llm import decontaminate, line_dedup, simhash, url_reputation
 from txnlake.llm.common import table
 
 #: Hand-written decisions on urls: verdict, then host and path.
@@ -40,3 +40,8 @@ def url_filter_job(spark: SparkSession, root: str) -> DataFrame:
     number = F.expr(r"try_cast(regexp_extract(url, '(?s)^.*?://[^/?#]*/[a-z]{2}/([0-9]+)', 1) AS BIGINT)")
     outcomes = pages.select("page_id", number.alias("doc_id")).join(labels, "doc_id").select("page_id", "bad")
     return url_reputation.judge_urls(pages, outcomes, URL_RULES)
+
+
+def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return simhash.near_duplicates(table(spark, root, "documents"))
