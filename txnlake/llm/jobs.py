@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm import decontaminate, line_dedup, simhash, url_reputation
+from txnlake.llm import decontaminate, line_dedup, simhash, url_reputation, vector_search
 from txnlake.llm.common import table
 
 #: Hand-written decisions on urls: verdict, then host and path.
@@ -45,3 +45,8 @@ def url_filter_job(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, root, "documents"))
+
+
+def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return vector_search.largest_products(table(spark, root, "embeddings"), every=50)
