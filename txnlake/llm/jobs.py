@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm import decontaminate, line_dedup, simhash, url_reputation, vector_search
+from txnlake.llm import decontaminate, line_dedup, packing, simhash, token_counts, url_reputation, vector_search
 from txnlake.llm.common import table
 
 #: Hand-written decisions on urls: verdict, then host and path.
@@ -50,3 +50,13 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return vector_search.largest_products(table(spark, root, "embeddings"), every=50)
+
+
+def token_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The size of every document in bytes and tokens."""
+    return token_counts.count_tokens(table(spark, root, "documents"))
+
+
+def packing_job(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens."""
+    return packing.pack(table(spark, root, "documents"))
