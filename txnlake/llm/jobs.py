@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm import decontaminate, line_dedup, packing, simhash, token_counts, url_reputation, vector_search
+from txnlake.llm import decontaminate, extraction, line_dedup, packing, simhash, token_counts, url_reputation, vector_search
 from txnlake.llm.common import table
 
 #: Hand-written decisions on urls: verdict, then host and path.
@@ -60,3 +60,8 @@ def token_counts_job(spark: SparkSession, root: str) -> DataFrame:
 def packing_job(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens."""
     return packing.pack(table(spark, root, "documents"))
+
+
+def main_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract_text(table(spark, root, "pages"))
