@@ -238,6 +238,11 @@ def main_text(page: str, keep: dict[str, list[str]]) -> str:
     return "\n".join(text for constant, text in own if constant is not None and text not in constant)
 
 
+@lru_cache(1000)
+def unpacked_decisions(keep: str) -> dict[str, list[str]]:
+    return json.loads(keep)
+
+
 def learn_wrappers(pages: DataFrame, most_hosts: int = 2000) -> DataFrame:
     """(host, keep) for each host of ``pages`` (host, html); keep: its ``decisions`` as JSON.
 
@@ -298,11 +303,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     wrappers = small_side(checkpointed(learn_wrappers(rows.select("host", "html"))), 10_000)
-    known = lru_cache(1000)(json.loads)
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py(), known(keep.as_py())) for page, keep in zip(batch.column("html"), batch.column("keep"))]
+            texts = [main_text(page.as_py(), unpacked_decisions(keep.as_py())) for page, keep in zip(batch.column("html"), batch.column("keep"))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 

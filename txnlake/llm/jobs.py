@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm import decontaminate, extraction, line_dedup, packing, simhash, token_counts, url_reputation, vector_search
+from txnlake.llm import (decontaminate, extraction, language_model, line_dedup, packing, quality, simhash, token_counts,
+                         url_reputation, vector_search)
 from txnlake.llm.common import table
 
 #: Hand-written decisions on urls: verdict, then host and path.
@@ -18,6 +19,12 @@ URL_RULES = (
 )
 
 
+def good_labels(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, good) of the labelled documents; good: of high quality and not toxic."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return table(spark, root, "labels").select("doc_id", good.alias("good"))
+
+
 def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the lines that many sources share."""
     return line_dedup.remove_shared_lines(table(spark, root, "documents"))
@@ -36,7 +43,7 @@ def url_filter_job(spark: SparkSession, root: str) -> DataFrame:
     label have no outcome.
     """
     pages = table(spark, root, "pages").select("page_id", "url")
-    labels = table(spark, root, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    labels = good_labels(spark, root).select("doc_id", (~F.col("good")).alias("bad"))
     number = F.expr(r"try_cast(regexp_extract(url, '(?s)^.*?://[^/?#]*/[a-z]{2}/([0-9]+)', 1) AS BIGINT)")
     outcomes = pages.select("page_id", number.alias("doc_id")).join(labels, "doc_id").select("page_id", "bad")
     return url_reputation.judge_urls(pages, outcomes, URL_RULES)
@@ -65,3 +72,13 @@ def packing_job(spark: SparkSession, root: str) -> DataFrame:
 def main_text_job(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return extraction.extract_text(table(spark, root, "pages"))
+
+
+def quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document."""
+    return quality.score_quality(table(spark, root, "documents"), good_labels(spark, root))
+
+
+def language_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much more every document is like the documents labelled good than like the corpus."""
+    return language_model.loss_difference(table(spark, root, "documents"), good_labels(spark, root).where("good").select("doc_id"))
