@@ -77,7 +77,7 @@ class Rows(NamedTuple):
         return cls(np.concatenate([[0], np.cumsum([len(s) // 4 for s in sets])]).astype(np.int64), np.frombuffer(b"".join(sets), "<u4"))
 
     def row_numbers(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
 
 
 class Linear(NamedTuple):
@@ -175,7 +175,7 @@ def co_trained(views: tuple[Rows, Rows], good: np.ndarray, rounds: int) -> Judge
         return None
     weight = [train.astype(float) for _ in views]
     target = [np.where(train, good, 0.0) for _ in views]
-    columns = [np.unique(v.features, return_inverse=True) for v in views]
+    columns = [(features, column.astype(np.int32)) for features, column in (np.unique(v.features, return_inverse=True) for v in views)]
     for turn in range(rounds + 1):
         fits = tuple(fitted(*x) for x in zip(views, columns, target, weight))
         scores = [f.scores(v) for f, v in zip(fits, views)]
@@ -197,7 +197,7 @@ def both_views(texts: list[str | None], sources: list[str | None], langs: list[s
             [pack(metadata_features(t or "", s, g)) for t, s, g in zip(texts, sources, langs)])
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_unlabelled: int = 10_000,
+def score_quality(documents: DataFrame, labels: DataFrame, most_labelled: int = 12_000, most_unlabelled: int = 4_000,
                   rounds: int = 2, least_score: float = 0.5) -> DataFrame:
     """The quality of every document.
 
@@ -232,6 +232,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, most_labelled: int =
               .toArrow().sort_by("doc_id"))
     judge = co_trained(tuple(Rows.of(sample[c].to_pylist()) for c in ("text", "metadata")),
                        sample["good"].to_numpy().astype(float), rounds)
+    del sample
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
