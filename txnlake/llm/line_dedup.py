@@ -22,8 +22,8 @@ SKETCH_MARGIN = 0.13
 
 
 def line_key(line: Column) -> Column:
-    """96 bits that identify a line without regard to case and outer white space; null if it is blank."""
-    plain = F.lower(F.regexp_replace(line, r"^\s+|\s+$", ""))
+    """96 bits that identify a line without regard to case and outer blanks; null if it is blank."""
+    plain = F.lower(F.btrim(line, F.lit(" \t\r")))
     return F.when(plain != "", F.struct(F.xxhash64(plain).alias("a"), F.hash(plain).alias("b")))
 
 
@@ -59,7 +59,7 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = 5, site: str = "s
     lines are never removed. If ``documents`` has a column ``lines_removed``,
     the new one gets underscores in front.
     """
-    lines = document_lines(documents, site)
+    lines = checkpointed(document_lines(documents, site))
     removed = (lines.join(shared_lines(lines, min_sites), "key")
                .where(F.struct("doc_id", "position") != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("position").alias("removed")))
