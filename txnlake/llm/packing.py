@@ -33,7 +33,7 @@ COMMON = 0.1
 #: Best neighbours that are tried for a sequence before one is cut.
 NEIGHBOURS = 32
 #: Words whose ids a Python process remembers, before it starts anew.
-MOST_WORDS = 800_000
+MOST_WORDS = 500_000
 #: Bytes of text that are tokenized at a time.
 BLOCK = 1 << 22
 

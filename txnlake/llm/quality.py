@@ -34,10 +34,10 @@ PSEUDO_WEIGHT = 0.1
 
 
 class Hashes(dict):
-    """Maps a string to its 32-bit hash, remembering up to a million."""
+    """Maps a string to its 32-bit hash, remembering up to 200,000."""
 
     def __missing__(self, name: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[name] = found = zlib.crc32(name.encode())
         return found
