@@ -24,7 +24,8 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 
 
 def _windowed(log: DataFrame) -> DataFrame:
-    return log.withColumn("w", F.window("received_at", WINDOW))
+    """``log`` with its window ``w``, unless it comes with one."""
+    return log if "w" in log.columns else log.withColumn("w", F.window("received_at", WINDOW))
 
 
 def error_rate(log: DataFrame, limit: float = 0.05) -> DataFrame:
