@@ -95,6 +95,17 @@ def test_dedupe_streams_keep_one_per_key(spark, sf001):
         alert_jobs.gold_from_messages(spark, sf001).select(*keys).distinct().count()
 
 
+def test_dedupe_stream_keeps_late_first_arrivals_and_drops_resends(spark, tmp_path):
+    lake, out = tmp_path / "lake", str(tmp_path / "out")
+    t = lambda h, m: dt.datetime(2025, 7, 1, h, m)
+    for rows in ([("a", t(10, 0)), ("b", t(10, 1))], [("a", t(10, 0)), ("late", t(7, 0))], [("late", t(7, 0)), ("b", t(10, 1))]):
+        _rows(spark, rows).withColumn("transaction_id", F.col("user_id")).write.mode("append").parquet(str(lake / "payments.parquet"))
+        jobs.run_dedupe_payments(spark, str(lake), out, once=True)
+    got = [r.transaction_id for r in spark.read.parquet(f"{out}/silver").collect()]
+    # The late payment's id is already forgotten when it is sent again.
+    assert sorted(got) == ["a", "b", "late", "late"]
+
+
 def test_ingest_stream_equals_batch(spark, sf001):
     got = jobs.ingest_payments_stream_job(spark, sf001).drop("ingested_at")
     from txnlake.operators import contracts

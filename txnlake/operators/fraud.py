@@ -86,7 +86,8 @@ def velocity_alerts(silver_df: DataFrame, max_count: int = MAX_TXN_PER_WINDOW,
               .select("user_id", "window_start"))
     size_minutes = _minutes(size)
     hot_minutes = (counts.select("user_id", F.explode(F.sequence(
-        F.col("window_start"), F.col("window_start") + F.expr(f"INTERVAL {size_minutes - 1} MINUTES"),
+        F.date_trunc("minute", "window_start"),
+        F.date_trunc("minute", F.col("window_start") + F.expr(f"INTERVAL {size_minutes} MINUTES - INTERVAL 1 MICROSECOND")),
         F.expr("INTERVAL 1 MINUTE"))).alias("__minute")).distinct())
     hot_payments = (silver_df.withColumn("__minute", F.date_trunc("minute", "transaction_timestamp"))
                     .join(hot_minutes, ["user_id", "__minute"], "left_semi"))

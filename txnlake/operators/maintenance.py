@@ -77,7 +77,8 @@ def compact_by_date(df: DataFrame, out_path: str, input_bytes: int, ts_col: str
     Sizes come from the input's own files: bytes per row = ``input_bytes`` (the
     table folder's size from file system metadata) / rows. Each date gets ``ceil(rows * bytes_per_row / target)`` file slots; rows are
     spread over the slots by hash and range-partitioned on the global slot number,
-    and ``maxRecordsPerFile`` caps any file at about one target.
+    and ``maxRecordsPerFile`` caps any file at one and a half targets, which a
+    slot exceeds only if hashing spreads rows very unevenly.
     """
     spark = df.sparkSession
     day = F.to_date(F.col(ts_col))
@@ -101,7 +102,7 @@ def compact_by_date(df: DataFrame, out_path: str, input_bytes: int, ts_col: str
                .withColumn("__slot", F.col("__first") + F.pmod(F.xxhash64(*cols), F.col("__n"))))
     (slotted.repartitionByRange(int(n_slots), "__slot")
      .select(*cols, partition_col)
-     .write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
+     .write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file * 3 // 2 + 1)
      .partitionBy(partition_col).parquet(out_path))
 
 

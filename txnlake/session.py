@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,11 +63,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root, unique to one run of one job."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder under the checkpoint root, unique to one run of one job; Spark creates it when it writes there."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
