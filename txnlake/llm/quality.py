@@ -169,7 +169,7 @@ def joint_features(scores: np.ndarray) -> np.ndarray:
 def co_trained(views: tuple[Rows, Rows], good: np.ndarray, rounds: int) -> Judge | None:
     """The judge learnt from documents that are good (1), bad (0) or unlabelled (nan); None without both classes."""
     labelled = ~np.isnan(good)
-    held = labelled & (np.arange(len(good)) % 4 == 0)
+    held = labelled & (np.random.default_rng(0).random(len(good)) < 0.25)
     train = labelled & ~held
     if min((good[s] == c).sum() for s in (held, train) for c in (0, 1)) < 2:
         return None
