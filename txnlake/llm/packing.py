@@ -32,8 +32,8 @@ K1, B = 1.2, 0.75
 COMMON = 0.1
 #: Best neighbours that are tried for a sequence before one is cut.
 NEIGHBOURS = 32
-#: Words whose ids a Python process remembers, before it starts anew.
-MOST_WORDS = 500_000
+#: Words whose ids a Python process remembers; the frequent ones come early, later ones are looked up again.
+MOST_WORDS = 700_000
 #: Bytes of text that are tokenized at a time.
 BLOCK = 1 << 22
 
@@ -54,10 +54,8 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
 
-    def learn(self, words: set[bytes]) -> None:
-        """Add the ids of ``words``; a final full stop or comma after a letter is a token of its own."""
-        if len(self) > MOST_WORDS:
-            self.clear()
+    def learn(self, words: set[bytes]) -> list[bytes]:
+        """Add the ids of ``words`` and return those that are new; a final full stop or comma after a letter is a token of its own."""
         new = [w for w in words if w not in self]
         ended = [w for w in new if w[-1:] in b".," and w[-2:-1].isalpha()]
         plain = {*new} - {*ended} | {w[:-1] for w in ended} | {b".", b","}
@@ -66,13 +64,18 @@ class WordIds(dict):
             self[word] = array("I", found.ids).tobytes()
         for word in ended:
             self[word] = self[word[:-1]] + self[word[-1:]]
+        return plain + ended
 
-    def texts(self, texts: list[bytes]) -> Iterator[bytes]:
+    def texts(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text."""
         # The strings of special tokens count only as they are written.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        self.learn(set().union(*split))
-        return (b"".join(map(self.__getitem__, words)) for words in split)
+        new = self.learn(set().union(*split))
+        ids = [b"".join(map(self.__getitem__, words)) for words in split]
+        if len(self) > MOST_WORDS:
+            for word in new:
+                del self[word]
+        return ids
 
 
 @cache
