@@ -11,6 +11,7 @@ document counts of all shards.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +38,17 @@ NEIGHBOURS = 32
 MOST_WORDS = 700_000
 #: Bytes of text that are tokenized at a time.
 BLOCK = 1 << 22
+#: A word of lower-case Latin letters and the ASCII marks after them, but for the apostrophe, which may go with letters.
+LETTERS_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class WordIds(dict):
-    """Maps a word (UTF-8, no ASCII white space) to its token ids, packed as unsigned 32-bit integers.
+    """Maps a word (no ASCII white space) to its token ids, packed as unsigned 32-bit integers.
 
-    For tokenizers that drop white space and lower-case, so that a text's ids are
-    those of its words in a row.
+    For tokenizers that drop white space, lower-case, and part letters from
+    other characters, so that a text's ids are those of its words in a row.
     """
 
     def __init__(self, path: str):
@@ -53,29 +57,38 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def learn(self, words: set[bytes]) -> list[bytes]:
-        """Add the ids of ``words`` and return those that are new; a final full stop or comma after a letter is a token of its own."""
-        new = [w for w in words if w not in self]
-        ended = [w for w in new if w[-1:] in b".," and w[-2:-1].isalpha()]
-        plain = {*new} - {*ended} | {w[:-1] for w in ended} | {b".", b","}
-        plain = [w for w in plain if w not in self]
-        for word, found in zip(plain, self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)):
-            self[word] = array("I", found.ids).tobytes()
-        for word in ended:
-            self[word] = self[word[:-1]] + self[word[-1:]]
-        return plain + ended
-
-    def texts(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each text."""
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        parts = LETTERS_AND_MARKS.fullmatch(word)
+        if parts and parts[2]:
+            found = self[parts[1]] + self[parts[2]]
+        elif parts and word.isascii():
+            # Nothing to normalise or part: the model alone gives the same ids in a fraction of the time.
+            found = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        else:
+            found = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
+        self[word] = found
+        return found
+
+    def texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text's followed by ``end_id``, and where each text ends."""
         # The strings of special tokens count only as they are written.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        new = self.learn(set().union(*split))
-        ids = [b"".join(map(self.__getitem__, words)) for words in split]
-        if len(self) > MOST_WORDS:
-            for word in new:
-                del self[word]
-        return ids
+        lowered = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(lowered)  # an empty text has one empty word
+        words = split.flatten().dictionary_encode()
+        known = [self[word] for word in words.dictionary.to_pylist()]
+        while len(self) > MOST_WORDS:
+            self.popitem()
+        sizes = np.array([len(ids) // 4 for ids in known])
+        flat = np.frombuffer(b"".join(known) + bytes(4), "<u4")
+        codes = words.indices.to_numpy()
+        lengths = sizes[codes]
+        ends = np.cumsum(lengths)
+        starts = (np.cumsum(sizes) - sizes)[codes]
+        ids = flat[np.arange(ends[-1]) + np.repeat(starts - (ends - lengths), lengths)]
+        text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy()) - 1]
+        return np.insert(ids, text_ends, end_id), text_ends + np.arange(1, len(texts) + 1)
 
 
 @cache
@@ -88,21 +101,25 @@ def tokenized(documents: DataFrame, end_id: int, tokenizer: str, folder: str | N
     """(doc_id, tokens, ids) of each document; ids: packed as unsigned 32-bit integers, or 16-bit if all fit."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer))
-        kind = "<u2" if words.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        end = np.array([end_id], "<u4").tobytes()
+        kind = np.dtype("<u2" if words.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         for batch in batches:
-            at = 0
-            while at < batch.num_rows:
-                texts, size, first = [], 0, at
-                while at < batch.num_rows and size < BLOCK:
-                    texts.append(batch.column("text")[at].as_py() or b"")
-                    size, at = size + len(texts[-1]), at + 1
-                ids = [np.frombuffer(x + end, "<u4").astype(kind) for x in words.texts(texts)]
+            texts = batch.column("text")
+            sizes = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+            first = 0
+            while first < batch.num_rows:
+                done = sizes[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(sizes, done + BLOCK, "right")))
+                ids, ends = words.texts(texts.slice(first, last - first), end_id)
+                starts = np.concatenate([[0], ends])
+                packed_ids = pa.Array.from_buffers(pa.binary(), len(ends), [
+                    None, pa.py_buffer((starts * kind.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(kind))])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, at - first), pa.array(map(len, ids), pa.int64()),
-                     pa.array((x.tobytes() for x in ids), pa.binary())], ["doc_id", "tokens", "ids"])
+                    [batch.column("doc_id").slice(first, last - first), pa.array(np.diff(starts)), packed_ids],
+                    ["doc_id", "tokens", "ids"])
+                first = last
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
+                            F.coalesce(F.col("text"), F.lit("")).alias("text"))
     return rows.mapInArrow(encoded, "doc_id long, tokens long, ids binary")
 
 
@@ -218,7 +235,7 @@ def pack(documents: DataFrame, window: int = 4096, end_id: int = 2, tokenizer: s
     tokens are its text's ids and ``end_id``; a null or empty text has only the
     latter. ``tokenizer`` is a file in ``folder``, by default the one that the
     environment variable TOKENIZER_DIR names where a task runs; it must drop
-    white space and lower-case. Returns for each piece its doc_id, start (tokens
+    white space, lower-case, and part letters from other characters. Returns for each piece its doc_id, start (tokens
     of the document before it), length, ids_crc32 (of its ids as little-endian
     unsigned 32-bit integers), the document's doc_tokens, sequence_id, and
     offset in the sequence. Sequences are full or have a power of two of tokens.
