@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from txnlake.plans import alerts, features, health, ingest, maintenance, models, quality, refresh, reports
+from txnlake.plans import alerts, features, health, ingest, maintenance, models, quality, refresh, reports, statements
 from txnlake.session import DEFAULT_CONF
 from txnlake.streaming import jobs as streams
 
@@ -72,6 +72,12 @@ JOBS = {
     "dedupe_gold_alerts_stream": streams.dedupe_gold_alerts_stream_job,
     "dedupe_payments_stream": streams.dedupe_payments_stream_job,
     "ingest_payments_stream": streams.ingest_payments_stream_job,
+    "fraud_cases": alerts.fraud_cases_job,
+    "merchant_fraud_exposure": alerts.merchant_fraud_exposure_job,
+    "missed_velocity_alerts": alerts.missed_velocity_alerts_job,
+    "user_monthly_statement": statements.user_monthly_statement_job,
+    "cashflow_restatements": statements.cashflow_restatements_job,
+    "messages_to_gold_stream": streams.messages_to_gold_stream_job,
     "ingest_error_rate_stream": streams.ingest_error_rate_stream_job,
 }
 

@@ -27,9 +27,8 @@ def dedupe_payments(silver_df: DataFrame) -> DataFrame:
                       else F.col(f"__best.{c}").alias(c) for c in cols]))
 
 
-def late_payments(silver_df: DataFrame, delay_seconds: int = 900, buckets: int | None = None) -> DataFrame:
-    """Rows that an event-time watermark of ``delay_seconds`` would drop when rows
-    arrive in ``ingested_at`` order.
+def watermarks(silver_df: DataFrame, delay_seconds: int = 900, buckets: int | None = None) -> DataFrame:
+    """(ingested_at, watermark) of each instant of arrival, for an event-time watermark of ``delay_seconds``.
 
     The watermark before a row is the largest event time among rows ingested
     strictly earlier, minus the delay. It is a running maximum over ingestion
@@ -43,7 +42,7 @@ def late_payments(silver_df: DataFrame, delay_seconds: int = 900, buckets: int |
 
     spark = silver_df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_instant = (silver_df.groupBy("ingested_at")
+    per_instant = (silver_df.where("ingested_at IS NOT NULL").groupBy("ingested_at")
                    .agg(F.max("transaction_timestamp").alias("__inst_max"))
                    .withColumn("__us", F.unix_micros("ingested_at").cast("double")))
     probs = [i / n for i in range(1, n)]
@@ -56,10 +55,16 @@ def late_payments(silver_df: DataFrame, delay_seconds: int = 900, buckets: int |
     w_parts = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range: a table bounded by ``buckets``, safe to broadcast.
     carry = part_max.withColumn("__carry", F.max("__pmax").over(w_parts)).select("__part", "__carry")
-    marks = (local.join(F.broadcast(carry), "__part")
-             .select("ingested_at",
-                     (F.greatest("__run", "__carry") - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
-                     .alias("watermark")))
+    return (local.join(F.broadcast(carry), "__part")
+            .select("ingested_at",
+                    (F.greatest("__run", "__carry") - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
+                    .alias("watermark")))
+
+
+def late_payments(silver_df: DataFrame, delay_seconds: int = 900, buckets: int | None = None) -> DataFrame:
+    """Rows that an event-time watermark of ``delay_seconds`` would drop when rows
+    arrive in ``ingested_at`` order."""
+    marks = watermarks(silver_df, delay_seconds, buckets)
     return (silver_df.select("transaction_id", "user_id", "transaction_timestamp", "ingested_at")
             .join(marks, "ingested_at")
             .where(F.col("transaction_timestamp") < F.col("watermark"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.operators import fraud
+from txnlake.operators import cases, fraud
 from txnlake.operators.alert_codec import decode_alerts, gold_rows
 from txnlake.plans import models, reports
 from txnlake.session import pin_utc, run_folder
@@ -59,3 +59,21 @@ def fraud_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.recent_alerts(models.mart_fraud_alerts(gold_from_messages(spark, root)))
+
+
+def detected_alerts(spark: SparkSession, root: str) -> DataFrame:
+    pin_utc(spark)
+    return fraud.all_fraud_alerts(silver(spark, root), read_table(spark, root, "city_coords"))
+
+
+def fraud_cases_job(spark: SparkSession, root: str) -> DataFrame:
+    return cases.fraud_cases(detected_alerts(spark, root), silver(spark, root))
+
+
+def merchant_fraud_exposure_job(spark: SparkSession, root: str) -> DataFrame:
+    return cases.merchant_exposure(detected_alerts(spark, root), silver(spark, root))
+
+
+def missed_velocity_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    pin_utc(spark)
+    return cases.missed_velocity_alerts(silver(spark, root))
