@@ -3,7 +3,7 @@
     python -m txnlake.cli <job> <lake-folder> <output-folder> [--format parquet]
     python -m txnlake.cli --list
     python -m txnlake.cli --stream <ingest|velocity|alert_sink|dedupe_payments|error_rate> <lake> <out>
-        [--bootstrap host:port]
+        [--source folder] [--bootstrap host:port]
 
 Cluster settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or the environment's Spark defaults.
@@ -90,6 +90,9 @@ STREAMS = {
     "error_rate": streams.run_error_rate,
 }
 
+#: Jobs that keep tables of their own in the output folder, and the argument that takes it.
+WRITERS = {"daily_refresh": "out_root", "fraud_alerts_all": "gold_path", "messages_to_velocity_alerts": "out_root"}
+
 #: Jobs whose report must pass; the run exits non-zero when a check fails.
 SUITES = {"silver_quality_suite", "gold_alert_quality_suite", "daily_refresh"}
 
@@ -102,7 +105,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--list", action="store_true")
     parser.add_argument("--stream", action="store_true", help="run a long-running stream")
-    parser.add_argument("--bootstrap", default=None, help="broker for ingest and alert_sink")
+    parser.add_argument("--bootstrap", default=None, help="broker for ingest, velocity and alert_sink")
+    parser.add_argument("--source", default=None, help="table that ingest, velocity or alert_sink reads instead of the lake's")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(STREAMS if args.stream else JOBS)))
@@ -112,15 +116,19 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     if args.stream:
-        kwargs = {"bootstrap": args.bootstrap} if args.job in ("ingest", "alert_sink") else {}
+        kwargs = {"bootstrap": args.bootstrap, "source": args.source} if args.job in ("ingest", "velocity", "alert_sink") else {}
         STREAMS[args.job](spark, args.lake, args.out, once=False, **kwargs).awaitTermination()
         return 0
-    result = JOBS[args.job](spark, args.lake)
-    result.write.mode("overwrite").format(args.format).save(args.out)
+    own = {WRITERS[args.job]: args.out} if args.job in WRITERS else {}
+    result = JOBS[args.job](spark, args.lake, **own)
+    if own and args.job not in SUITES:
+        return 0
+    report = f"{args.out}/report" if own else args.out
+    result.write.mode("overwrite").format(args.format).save(report)
     if args.job in SUITES:
         from txnlake.operators.quality import SuiteFailed, assert_passed
         try:
-            assert_passed(spark.read.format(args.format).load(args.out))
+            assert_passed(spark.read.format(args.format).load(report))
         except SuiteFailed as err:
             print(err, file=sys.stderr)
             return 1
