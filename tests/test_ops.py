@@ -120,8 +120,8 @@ def test_compaction_keeps_rows(spark, sf001, tmp_path):
 
 
 def test_expiry_spares_current(spark, sf001, tmp_path):
-    out = mj.expire_snapshots_job(spark, sf001, out_path=str(tmp_path / "h"))
-    kept = spark.read.parquet(str(tmp_path / "h"))
+    out = mj.expire_snapshots_job(spark, sf001, out_root=str(tmp_path))
+    kept = spark.read.parquet(str(tmp_path / "table_snapshots"))
     snaps = spark.read.parquet(f"{sf001}/table_snapshots.parquet")
     assert kept.count() + out.count() == snaps.count()
     assert kept.where("is_current").count() == snaps.where("is_current").count()
@@ -130,6 +130,55 @@ def test_expiry_spares_current(spark, sf001, tmp_path):
     assert out.where(out.committed_at >= dt.datetime(2025, 12, 25)).count() == 0
 
 
+def small_lake(spark, folder, missing=()):
+    """Tables a, b and c of six small files each on one day, and their metadata; files of ``missing`` don't exist."""
+    files, snapshots = [], []
+    day, old, new = dt.date(2025, 12, 1), dt.datetime(2025, 12, 1), dt.datetime(2025, 12, 31)
+    for t, name in enumerate("abc"):
+        for i in range(6):
+            path = f"{folder}/{name}/part{i}"
+            if name not in missing:
+                spark.range(100 * i, 100 * i + 100).coalesce(1).write.parquet(path)
+            files.append((path, name, day, 100, 1000, 10 * t + 1))
+        for k, (at, current) in enumerate([(old, False), (old, True), (new, False)]):
+            snapshots.append((name, 10 * t + k, None, at, "append", 100, current))
+    spark.createDataFrame(files, "file_path string, table_name string, partition_date date, record_count long, "
+                                 "file_size_in_bytes long, snapshot_id long").write.parquet(f"{folder}/data_files.parquet")
+    spark.createDataFrame(snapshots, "table_name string, snapshot_id long, parent_id long, committed_at timestamp, operation string, "
+                                     "added_records long, is_current boolean").write.parquet(f"{folder}/table_snapshots.parquet")
+    return str(folder)
+
+
+def test_maintenance_rewrites_files_and_trims_history(spark, tmp_path):
+    root = small_lake(spark, tmp_path / "lake")
+    report = mj.table_maintenance_job(spark, root, out_root=str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in report] == [(name, 6, 6000, 1) for name in "abc"]
+    for t, name in enumerate("abc"):
+        data = tmp_path / "out" / name / "data"
+        assert len(list(data.glob("*/*.parquet"))) == 1
+        assert sorted(r.id for r in spark.read.parquet(str(data)).collect()) == list(range(600))
+        left = spark.read.parquet(str(tmp_path / "out" / name / "snapshots")).collect()
+        assert sorted(r.snapshot_id for r in left) == [10 * t + 1, 10 * t + 2]
+
+
+def test_maintenance_stops_at_the_first_failing_table(spark, tmp_path):
+    root = small_lake(spark, tmp_path / "lake", missing="b")
+    with pytest.raises(maintenance.MaintenanceFailed, match="compaction of b"):
+        mj.table_maintenance_job(spark, root, out_root=str(tmp_path / "out"))
+    assert (tmp_path / "out" / "a" / "snapshots").exists()
+    assert not (tmp_path / "out" / "b" / "snapshots").exists() and not (tmp_path / "out" / "c").exists()
+
+
+def test_p95_by_hand(spark):
+    """Of 1 to 5, place 0.95 * 4 = 3.8 lies between 4 and 5; of twenty times 1 and a 3, place 19 is the last 1."""
+    at = dt.datetime(2025, 7, 1, 10, 2)
+    rows = ([("five", at, float(d)) for d in (3, 1, 5, 2, 4)] + [("five", at, None), ("none", at, None), ("one", at, 2.5)]
+            + [("repeats", at, 1.0)] * 20 + [("repeats", at, 3.0)])
+    got = {r.source: (r.samples, r.p95_s, r.breach)
+           for r in health.latency_p95(spark.createDataFrame(rows, "source string, received_at timestamp, duration_s double")).collect()}
+    assert got == {"five": (5, pytest.approx(4.8), True), "none": (0, None, False), "one": (1, 2.5, True), "repeats": (21, 1.0, False)}
+
+
 def test_quarantine_summary_counts(spark, sf001):
     from txnlake.plans.ingest import validate_payment_messages_job
     got = hj.quarantine_summary_job(spark, sf001)

@@ -91,7 +91,11 @@ STREAMS = {
 }
 
 #: Jobs that keep tables of their own in the output folder, and the argument that takes it.
-WRITERS = {"daily_refresh": "out_root", "fraud_alerts_all": "gold_path", "messages_to_velocity_alerts": "out_root"}
+WRITERS = {"daily_refresh": "out_root", "fraud_alerts_all": "gold_path", "messages_to_velocity_alerts": "out_root",
+           "expire_snapshots": "out_root", "table_maintenance": "out_root"}
+
+#: Those of them that also give a report, which replaces ``report`` in the output folder.
+REPORTS = {"daily_refresh", "expire_snapshots", "table_maintenance"}
 
 #: Jobs whose report must pass; the run exits non-zero when a check fails.
 SUITES = {"silver_quality_suite", "gold_alert_quality_suite", "daily_refresh"}
@@ -107,6 +111,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--stream", action="store_true", help="run a long-running stream")
     parser.add_argument("--bootstrap", default=None, help="broker for ingest, velocity and alert_sink")
     parser.add_argument("--source", default=None, help="table that ingest, velocity or alert_sink reads instead of the lake's")
+    parser.add_argument("--catalog", default=None, help="Iceberg catalog whose tables table_maintenance works on")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(STREAMS if args.stream else JOBS)))
@@ -120,8 +125,10 @@ def main(argv: list[str] | None = None) -> int:
         STREAMS[args.job](spark, args.lake, args.out, once=False, **kwargs).awaitTermination()
         return 0
     own = {WRITERS[args.job]: args.out} if args.job in WRITERS else {}
+    if args.catalog and args.job == "table_maintenance":
+        own["catalog"] = args.catalog
     result = JOBS[args.job](spark, args.lake, **own)
-    if own and args.job not in SUITES:
+    if own and args.job not in REPORTS:
         return 0
     report = f"{args.out}/report" if own else args.out
     result.write.mode("overwrite").format(args.format).save(report)

@@ -41,21 +41,42 @@ def error_rate(log: DataFrame, limit: float = 0.05) -> DataFrame:
             .withColumn("breach", F.col("error_rate") > F.lit(limit)))
 
 
+def quantile_by_counts(df: DataFrame, keys: list[str], value: str, share: float) -> DataFrame:
+    """Per group of ``keys``: ``samples`` (non-null values) and their exact ``quantile``.
+
+    Equal values are counted before the groups are put together, and the ranks
+    follow from running counts over the sorted values. Spark can spill these, so a
+    busy group needs no more memory than any other. A group of nulls only has 0
+    samples and a null quantile.
+    """
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.lit(share) * (F.col("samples") - 1)
+    counts = (df.groupBy(*keys, value).agg(F.count(value).alias("n"))
+              .select(*keys, value, F.sum("n").over(running).alias("up_to"), F.sum("n").over(group).alias("samples")))
+    return (counts.groupBy(*keys, "samples")
+            .agg(F.min(F.when(F.col("up_to") > F.floor(place), F.col(value))).alias("below"),
+                 F.min(F.when(F.col("up_to") > F.ceil(place), F.col(value))).alias("above"))
+            .select(*keys, "samples", (F.col("below") + (F.col("above") - F.col("below")) * (place - F.floor(place)))
+                    .alias("quantile")))
+
+
 def latency_p95(log: DataFrame, limit: float = 2.0, exact: bool = True,
                 accuracy: int = 10_000) -> DataFrame:
     """Per source and window: the 0.95 quantile of handling time.
 
-    ``exact`` uses ``percentile`` (linear interpolation between order statistics).
+    ``exact`` interpolates linearly between order statistics (``quantile_by_counts``).
     Otherwise ``percentile_approx`` (a Greenwald-Khanna sketch, ``accuracy`` sets
     rank error to 1/accuracy) returns one of the observed durations and merges
     map-side, which suits very large logs.
     """
-    d = F.col("duration_s")
-    q = (F.percentile(d, F.lit(0.95)) if exact
-         else F.percentile_approx(d, F.lit(0.95), F.lit(accuracy)))
-    return (_windowed(log)
-            .groupBy("source", "w")
-            .agg(F.count(d).alias("samples"), q.cast("double").alias("p95_s"))
+    if exact:
+        found = quantile_by_counts(_windowed(log), ["source", "w"], "duration_s", 0.95)
+    else:
+        found = (_windowed(log).groupBy("source", "w")
+                 .agg(F.count("duration_s").alias("samples"),
+                      F.percentile_approx("duration_s", F.lit(0.95), F.lit(accuracy)).alias("quantile")))
+    return (found.withColumn("p95_s", F.col("quantile").cast("double"))
             .select("source", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "samples", "p95_s",
                     F.coalesce(F.col("p95_s") > F.lit(limit), F.lit(False)).alias("breach")))

@@ -8,6 +8,7 @@ map to its ``rewrite_data_files`` and ``expire_snapshots`` procedures.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +70,36 @@ def maintenance_report(files: DataFrame, snapshots: DataFrame, target_bytes: int
             .orderBy("table_name"))
 
 
+class MaintenanceFailed(RuntimeError):
+    """Maintenance stopped at one table; the tables after it were left alone."""
+
+
+def maintain(tables: Iterable[str], compact: Callable[[str], object], expire: Callable[[str], object]) -> None:
+    """Compact each table and then expire its old commits, one table at a time, up to the first failure."""
+    for name in tables:
+        for step, act in (("compaction", compact), ("expiry", expire)):
+            try:
+                act(name)
+            except Exception as error:
+                raise MaintenanceFailed(f"{step} of {name} failed: {error}") from error
+
+
+def rewrite_files(files: DataFrame, out_path: str, target_bytes: int = TARGET_BYTES) -> None:
+    """Rewrite the files of one table that ``compaction_plan`` chooses into ``out_path``.
+
+    Each partition date is read and written by itself, so the driver holds one
+    date's file names at a time. Rows are dealt evenly over the planned number of
+    files and stay as they are. The old files are left for the table's owner to
+    drop once readers have moved.
+    """
+    spark = files.sparkSession
+    paths = (compaction_candidates(files, target_bytes).groupBy("partition_date")
+             .agg(F.collect_list("file_path").alias("paths")))
+    for part in compaction_plan(files, target_bytes).join(paths, "partition_date").toLocalIterator():
+        (spark.read.option("mergeSchema", "true").parquet(*part["paths"]).repartition(part["target_files"])
+         .write.mode("errorifexists").parquet(f"{out_path}/partition_date={part['partition_date']}"))
+
+
 def compact_by_date(df: DataFrame, out_path: str, input_bytes: int, ts_col: str = "transaction_timestamp",
                     target_bytes: int = TARGET_BYTES, partition_col: str = "event_date") -> None:
     """Rewrite ``df`` into ``out_path`` partitioned by UTC event date, with files near

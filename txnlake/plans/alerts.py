@@ -54,11 +54,11 @@ def mart_fraud_alerts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.fraud_summary(models.mart_fraud_alerts(gold_from_messages(spark, root)))
+    return reports.fraud_summary(models.alert_rows(gold_from_messages(spark, root)))
 
 
 def recent_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recent_alerts(models.mart_fraud_alerts(gold_from_messages(spark, root)))
+    return reports.recent_alerts(models.alert_rows(gold_from_messages(spark, root)))
 
 
 def detected_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -111,15 +111,17 @@ def dim_time(stg: DataFrame) -> DataFrame:
             .orderBy(d))
 
 
-def mart_fraud_alerts(gold: DataFrame) -> DataFrame:
+def alert_rows(gold: DataFrame) -> DataFrame:
     """One row per Gold alert without the evidence lists, plus the window length in
-    minute boundaries crossed; newest detection first."""
-    return (gold
-            .select("user_id", "window_start", "window_end", "txn_count", "total_amount",
-                    "alert_type", "detected_at",
-                    cal.minute_boundaries_crossed(F.col("window_start"), F.col("window_end"))
-                    .alias("window_duration_minutes"))
-            .orderBy(F.col("detected_at").desc_nulls_last()))
+    minute boundaries crossed, in no order."""
+    return gold.select("user_id", "window_start", "window_end", "txn_count", "total_amount", "alert_type", "detected_at",
+                       cal.minute_boundaries_crossed(F.col("window_start"), F.col("window_end"))
+                       .alias("window_duration_minutes"))
+
+
+def mart_fraud_alerts(gold: DataFrame) -> DataFrame:
+    """``alert_rows``, newest detection first."""
+    return alert_rows(gold).orderBy(F.col("detected_at").desc_nulls_last())
 
 
 # ---- entry points over a lake folder -------------------------------------------------
