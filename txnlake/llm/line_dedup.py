@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.common import checkpointed, free_name
+from txnlake.llm.common import checkpointed, free_name, small_side
 
 #: log2 of the sketch's registers; its relative standard error is 1.04 / sqrt(2 ** SKETCH_BITS), here 3.3 %.
 SKETCH_BITS = 10
@@ -43,7 +43,7 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         .select("key", "first", F.hll_sketch_estimate("sites").alias("estimate"))
         .where(F.col("estimate") >= min_sites * (1 - SKETCH_MARGIN)))
     unsure = spread.where(F.col("estimate") <= min_sites * (1 + SKETCH_MARGIN))
-    counted = (lines.join(unsure.select("key"), "key", "left_semi").select("key", "site").distinct()
+    counted = (lines.join(small_side(unsure.select("key")), "key", "left_semi").select("key", "site").distinct()
                .groupBy("key").count().where(F.col("count") >= min_sites).select("key"))
     sure = spread.where(F.col("estimate") > min_sites * (1 + SKETCH_MARGIN))
     return checkpointed(sure.select("key", "first").unionByName(unsure.join(counted, "key").select("key", "first")))
@@ -60,7 +60,7 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = 5, site: str = "s
     the new one gets underscores in front.
     """
     lines = checkpointed(document_lines(documents, site))
-    removed = (lines.join(shared_lines(lines, min_sites), "key")
+    removed = (lines.join(small_side(shared_lines(lines, min_sites)), "key")
                .where(F.struct("doc_id", "position") != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("position").alias("removed")))
     name, gone, split = (free_name(documents, c) for c in ("lines_removed", "removed", "split_lines"))
