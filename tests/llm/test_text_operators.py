@@ -116,6 +116,19 @@ def test_packing_keeps_every_token_once(spark):
         assert at <= 512 and at & at - 1 == 0
 
 
+def test_packing_finds_neighbours_in_other_partitions(spark):
+    topics = [f"{a} {b} {a} {b} {a}" for a, b in zip(*(iter(" ".join(sentences(2, seed=14)).split()),) * 2)]
+    texts = topics * 8  # the copies of a text lie far apart, in different partitions
+    rows = packing.pack(documents(spark, texts).repartition(8, "doc_id"), window=64).collect()
+    other = packing.pack(documents(spark, texts).repartition(3), window=64).collect()
+    for found in (rows, other):
+        members = {}
+        for r in found:
+            members.setdefault(r.sequence_id, []).append(r.doc_id % len(topics))
+        together = sum(len(m) - len(set(m)) for m in members.values())
+        assert together > 0.6 * len(texts)
+
+
 def test_vector_search_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BUCKET_ROWS", 40)
     r = np.random.default_rng(3)

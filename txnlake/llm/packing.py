@@ -2,10 +2,11 @@
 
 Each document that starts a sequence looks up the documents most like it, by BM25
 over token ids, and the best ones not yet used fill the rest of the sequence.
-Where none fits whole, the best one is cut and goes on in the next sequence, so
-sequences are full. The inverted index is built in shards: documents that lie
-together in the table, a few thousand at a time. Term weights follow from the
-document counts of all shards.
+Where none of those at hand fits whole, the best one is cut and goes on in the next
+sequence, so sequences are full. A lookup covers every document of the table: a
+block of seeds is sent to all tasks, each scores its own documents, and the best
+hits are merged for each seed. Seeds whose hits are used up look again among the
+documents that are left.
 """
 
 from __future__ import annotations
@@ -20,20 +21,24 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.common import checkpointed
+from txnlake.llm.common import checkpointed, small_side
+from txnlake.session import run_folder
 
-#: Documents in a shard of the index, held in one task's memory.
-SHARD = 4096
+#: Documents that a task scores at a time.
+SHARD = 8192
 #: BM25's usual settings: how soon repeats of a term stop counting, and how much long documents are held back.
 K1, B = 1.2, 0.75
-#: Terms in more than this share of all documents say next to nothing about likeness and aren't indexed.
-COMMON = 0.1
-#: Best neighbours that are tried for a sequence before one is cut.
-NEIGHBOURS = 32
+#: The most frequent terms, which are scored as a dense matrix; it changes the speed, not the scores.
+DENSE = 1024
+#: Neighbours that a seed fetches at a time, at least, and seeds that are scored at a time.
+NEIGHBOURS, GROUP = 64, 256
+#: Seeds in a lookup, at least and at most; between, a sixteenth of all sequences.
+FEWEST_SEEDS, MOST_SEEDS = 1024, 8192
+#: Hits that a lookup brings back at most.
+MOST_HITS = 1 << 21
 #: Words whose ids a Python process remembers; the frequent ones come early, later ones are looked up again.
 MOST_WORDS = 700_000
 #: Bytes of text that are tokenized at a time.
@@ -42,6 +47,7 @@ BLOCK = 1 << 22
 LETTERS_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PLACES = "row long, start long, length long, sequence_id long, offset long"
 
 
 class WordIds(dict):
@@ -127,104 +133,269 @@ def unpacked(ids: bytes, tokens: int) -> np.ndarray:
     return np.frombuffer(ids, "<u2" if len(ids) == 2 * tokens else "<u4")
 
 
-def document_counts(stored: DataFrame) -> np.ndarray:
+def with_terms(stored: DataFrame) -> DataFrame:
+    """(row, tokens, n_terms, terms, often) of each document: its distinct token ids and how often each occurs."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(unpacked(ids, tokens), return_counts=True)
+                     for ids, tokens in zip(batch.column("ids").to_pylist(), batch.column("tokens").to_pylist())]
+            often = [n.astype("<u2" if n.max() < 1 << 16 else "<u4").tobytes() for _, n in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("tokens"), pa.array([len(t) for t, _ in found], pa.int64()),
+                 pa.array([t.tobytes() for t, _ in found], pa.binary()), pa.array(often, pa.binary())],
+                ["row", "tokens", "n_terms", "terms", "often"])
+
+    return stored.select("row", "tokens", "ids").mapInArrow(counted, "row long, tokens long, n_terms long, terms binary, often binary")
+
+
+def document_counts(indexed: DataFrame) -> np.ndarray:
     """In how many documents each token id occurs. As long as the vocabulary, however many documents there are."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for ids, tokens in zip(batch.column("ids").to_pylist(), batch.column("tokens").to_pylist()):
-                x = unpacked(ids, tokens)
-                if (most := int(x.max())) >= len(counts):
+            for terms, n in zip(batch.column("terms").to_pylist(), batch.column("n_terms").to_pylist()):
+                x = unpacked(terms, n)
+                if (most := int(x[-1])) >= len(counts):
                     counts = np.pad(counts, (0, most + 1 - len(counts)))
-                counts[x] += 1  # once for each distinct id
+                counts[x] += 1
         terms = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts[terms])], ["term", "documents"])
 
-    found = (stored.select("ids", "tokens").mapInArrow(counted, "term long, documents long")
+    found = (indexed.select("terms", "n_terms").mapInArrow(counted, "term long, documents long")
              .groupBy("term").agg(F.sum("documents").alias("documents")).toPandas())
     counts = np.zeros(int(found["term"].max()) + 1 if len(found) else 1, np.int64)
     counts[found["term"]] = found["documents"]
     return counts
 
 
+class Weights:
+    """What BM25 needs to know of all documents."""
+
+    def __init__(self, counts: np.ndarray, documents: int, mean_tokens: float):
+        self.terms = np.where(counts > 0, np.log1p((documents - counts + 0.5) / (counts + 0.5)), 0).astype(np.float32)
+        self.mean_tokens = mean_tokens
+        #: The column of each of the most frequent terms in dense matrices, -1 for the others.
+        self.column = np.full(len(counts), -1)
+        frequent = np.argsort(-counts, kind="stable")[:DENSE]
+        self.column[frequent] = np.arange(len(frequent))
+
+    def postings(self, often: np.ndarray, terms: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return (self.terms[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * tokens / self.mean_tokens))).astype(np.float32)
+
+
 class Index:
-    """BM25 over the documents of one shard."""
-
-    def __init__(self, texts: list[np.ndarray], weights: np.ndarray, mean_tokens: float):
-        self.terms, postings = [], []
-        for x in texts:
-            terms, often = np.unique(x, return_counts=True)
-            indexed = weights[terms] > 0
-            terms, often = terms[indexed], often[indexed]
-            self.terms.append(terms)
-            postings.append(weights[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * len(x) / mean_tokens)))
-        terms = np.concatenate(self.terms)
+    """BM25 over some documents: (tokens, terms, often) of each."""
+
+    def __init__(self, documents: list[tuple[int, np.ndarray, np.ndarray]], weights: Weights):
+        self.size, self.column = len(documents), weights.column
+        sizes = [len(terms) for _, terms, _ in documents]
+        terms = np.concatenate([terms for _, terms, _ in documents]).astype(np.int64)
+        tokens = np.repeat([n for n, _, _ in documents], sizes).astype(np.float32)
+        scores = weights.postings(np.concatenate([often for _, _, often in documents]).astype(np.float32), terms, tokens)
+        owners = np.repeat(np.arange(self.size), sizes)
+        columns = self.column[terms]
+        dense = columns >= 0
+        self.dense = np.zeros((DENSE, self.size), np.float32)
+        self.dense[columns[dense], owners[dense]] = scores[dense]
+        terms, owners, scores = terms[~dense], owners[~dense], scores[~dense]
         order = np.argsort(terms, kind="stable")
-        self.documents = np.repeat(np.arange(len(texts)), [len(t) for t in self.terms])[order]
-        self.scores = np.concatenate(postings)[order]
-        self.starts = np.searchsorted(terms[order], np.arange(len(weights) + 1))
-
-    def neighbours(self, document: int, unused: np.ndarray) -> np.ndarray:
-        """The unused documents most like this one, best first, ties in table order."""
-        parts = [slice(self.starts[t], self.starts[t + 1]) for t in self.terms[document]]
-        if not parts:
-            return np.zeros(0, np.int64)
-        scores = np.bincount(np.concatenate([self.documents[p] for p in parts]),
-                             np.concatenate([self.scores[p] for p in parts]), len(unused)) * unused
-        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
-        best = best[scores[best] > 0]
-        return best[np.lexsort((best, -scores[best]))]
-
-
-def pack_shard(texts: list[np.ndarray], index: Index, window: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Sequences as lists of (document, start, length), each id in exactly one.
-
-    All have ``window`` tokens but for the last ones, whose lengths are powers of
-    two, so that they need no padding.
+        self.owners, self.scores = owners[order], scores[order]
+        self.starts = np.searchsorted(terms[order], np.arange(len(self.column) + 1))
+
+    def likeness(self, seeds: list[np.ndarray]) -> np.ndarray:
+        """The score of every document for each seed, given by its distinct terms."""
+        wanted = np.zeros((len(seeds), DENSE), np.float32)
+        for row, terms in zip(wanted, seeds):
+            columns = self.column[terms]
+            row[columns[columns >= 0]] = 1
+        found = wanted @ self.dense
+        for row, terms in zip(found, seeds):
+            terms = terms[self.column[terms] < 0].astype(np.int64)
+            first = self.starts[terms]
+            sizes = self.starts[terms + 1] - first
+            ends = np.cumsum(sizes)
+            if len(ends) and ends[-1]:
+                at = np.arange(ends[-1]) + np.repeat(first - (ends - sizes), sizes)
+                row += np.bincount(self.owners[at], self.scores[at], self.size).astype(np.float32)
+        return found
+
+
+def best(scores: np.ndarray, rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` highest scores of each line, and their rows."""
+    if scores.shape[1] > most:
+        at = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+        scores, rows = np.take_along_axis(scores, at, 1), np.take_along_axis(rows, at, 1)
+    return scores, rows
+
+
+def look_up(indexed: DataFrame, seeds: list[np.ndarray], unused: dict[int, np.ndarray], weights, most: int) -> list[list[int]]:
+    """For each seed, given by its distinct terms, the rows of the ``most`` unused documents most like it, best first.
+
+    ``unused`` tells it of each document of a partition; ``weights`` is a broadcast of ``Weights``.
     """
-    unused = np.ones(len(texts), bool)
-    sequence: list[tuple[int, int, int]] = []
-    space, next_document, rest = window, 0, None
-    while True:
-        if rest is None:
-            while next_document < len(texts) and not unused[next_document]:
-                next_document += 1
-            if next_document == len(texts):
-                break
-            rest = next_document, 0
-            unused[next_document] = False
-        document, start = rest
-        near = None
-        while True:  # the rest of this document, then its neighbours
-            length = min(space, len(texts[document]) - start)
-            sequence.append((document, start, length))
-            space -= length
-            rest = (document, start + length) if start + length < len(texts[document]) else None
-            if not space:
-                yield sequence
-                sequence, space = [], window
-                break
-            if near is None:
-                near = index.neighbours(document, unused).tolist()
-            fitting = next((d for d in near if len(texts[d]) <= space), near[0] if near else None)
-            if fitting is None:
-                break
-            near.remove(fitting)
-            unused[fitting] = False
-            document, start = fitting, 0
-    left = window - space
-    while left:
-        size = 1 << left.bit_length() - 1
-        left -= size
-        part = []
-        while size:
-            document, start, length = sequence.pop(0)
-            taken = min(size, length)
-            part.append((document, start, taken))
-            size -= taken
-            if taken < length:
-                sequence.insert(0, (document, start + taken, length - taken))
-        yield part
+    context = indexed.sparkSession.sparkContext
+    sent = context.broadcast((seeds, {p: np.packbits(x) for p, x in unused.items()}))
+    schema = "part long, scores binary, rows binary"
+
+    def batch_of(found: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.keys(), pa.int64()), pa.array([s.tobytes() for s, _ in found.values()], pa.binary()),
+             pa.array([r.tobytes() for _, r in found.values()], pa.binary())], ["part", "scores", "rows"])
+
+    def add(found: dict[int, tuple[np.ndarray, np.ndarray]], part: int, scores: np.ndarray, rows: np.ndarray) -> None:
+        if part in found:
+            scores, rows = np.hstack([found[part][0], scores]), np.hstack([found[part][1], rows])
+        found[part] = best(scores, rows, most)
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds, packed = sent.value
+        bits: dict[int, np.ndarray] = {}
+        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        rows: list[int] = []
+        texts: list[tuple[int, np.ndarray, np.ndarray]] = []
+
+        def search() -> None:
+            index = Index(texts, weights.value)
+            for part in range(0, len(seeds), GROUP):
+                scores = index.likeness(seeds[part: part + GROUP])
+                add(found, part, scores, np.broadcast_to(np.array(rows), scores.shape))
+            rows.clear()
+            texts.clear()
+
+        for batch in batches:
+            for row, tokens, n, terms, often in zip(*(c.to_pylist() for c in batch.columns)):
+                partition, at = row >> 33, row & (1 << 33) - 1
+                if partition not in bits:
+                    bits[partition] = np.unpackbits(packed[partition])
+                if bits[partition][at]:
+                    rows.append(row)
+                    texts.append((tokens, unpacked(terms, n), unpacked(often, n)))
+                    if len(rows) == SHARD:
+                        search()
+        if rows:
+            search()
+        if found:
+            yield batch_of(found)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for part, scores, rows in zip(*(c.to_pylist() for c in batch.columns)):
+                lines = min(GROUP, len(sent.value[0]) - part)
+                add(found, part, np.frombuffer(scores, np.float32).reshape(lines, -1), np.frombuffer(rows, np.int64).reshape(lines, -1))
+        if found:
+            yield batch_of(found)
+
+    hits: list[list[int]] = [[] for _ in seeds]
+    for part, scores, rows in indexed.mapInArrow(searched, schema).repartition("part").mapInArrow(merged, schema).collect():
+        lines = min(GROUP, len(seeds) - part)
+        scores, rows = np.frombuffer(scores, np.float32).reshape(lines, -1), np.frombuffer(rows, np.int64).reshape(lines, -1)
+        for i, order in enumerate(np.lexsort((rows, -scores))):
+            hits[part + i] = rows[i, order[scores[i, order] > 0]].tolist()
+    sent.destroy()
+    return hits
+
+
+class Sequences:
+    """Sequences as they fill up: lists of (document, start, length), each token in exactly one."""
+
+    def __init__(self, tokens: np.ndarray, window: int):
+        self.tokens, self.window = tokens, window
+        self.unused = np.ones(len(tokens), bool)
+        #: Finished ones, and those with space left: the document whose neighbours they take, and their pieces.
+        self.full: list[list[tuple[int, int, int]]] = []
+        self.open: list[tuple[int, list[tuple[int, int, int]]]] = []
+
+    def begin(self, document: int, start: int = 0) -> list[tuple[int, int, int]]:
+        """A sequence that starts with what is left of a document, once that has filled as many as it can by itself."""
+        self.unused[document] = False
+        left = int(self.tokens[document]) - start
+        while left >= self.window:
+            self.full.append([(document, start, self.window)])
+            start, left = start + self.window, left - self.window
+        return [(document, start, left)] if left else []
+
+    def fill(self, document: int, sequence: list[tuple[int, int, int]], near: dict[int, list[int]]) -> None:
+        """Add the neighbours of ``document``; a cut one goes on in a sequence with its own neighbours, if ``near`` has them."""
+        while sequence:
+            space = self.window - sum(length for _, _, length in sequence)
+            left = [d for d in near.get(document, ()) if self.unused[d]]
+            while space and left:
+                last = left.pop(next((i for i, d in enumerate(left) if self.tokens[d] <= space), 0))
+                length = min(space, int(self.tokens[last]))
+                self.unused[last] = False
+                sequence.append((last, 0, length))
+                space -= length
+            if space:
+                self.open.append((document, sequence))
+                return
+            self.full.append(sequence)
+            document, sequence = last, self.begin(last, length)
+
+    def close(self) -> None:
+        """Lay the open sequences end to end and cut them; the last ones have powers of two of tokens, so they need no padding."""
+        pieces = [piece for _, sequence in self.open for piece in sequence][::-1]
+        left = sum(length for _, _, length in pieces)
+        while left:
+            size = min(self.window, 1 << left.bit_length() - 1)
+            left -= size
+            part = []
+            while size:
+                document, start, length = pieces.pop()
+                taken = min(size, length)
+                part.append((document, start, taken))
+                size -= taken
+                if taken < length:
+                    pieces.append((document, start + taken, length - taken))
+            self.full.append(part)
+        self.open = []
+
+
+def place(indexed: DataFrame, order: pa.Table, window: int, folder: str) -> None:
+    """Write to ``folder`` where each piece of each document goes. ``order``: (row, tokens) of all documents, in order."""
+    spark = indexed.sparkSession
+    rows, tokens = order["row"].to_numpy(), order["tokens"].to_numpy()
+    by_row = np.argsort(rows)
+    sizes = dict(zip(*(x.tolist() for x in np.unique(rows >> 33, return_counts=True))))
+    mean_tokens = tokens.mean() if len(tokens) else 1
+    weights = spark.sparkContext.broadcast(Weights(document_counts(indexed), len(rows), mean_tokens))
+    most = max(NEIGHBOURS, int(2 * window / mean_tokens))
+    seeds_at_once = min(max(FEWEST_SEEDS, int(tokens.sum()) // window // 16), MOST_SEEDS, max(1, MOST_HITS // most))
+    sequences, written, first = Sequences(tokens, window), 0, 0
+
+    def write() -> None:
+        nonlocal written
+        places = []
+        for sequence in sequences.full:
+            offset = 0
+            for document, start, length in sequence:
+                places.append((rows[document], start, length, written, offset))
+                offset += length
+            written += 1
+        sequences.full = []
+        columns = zip(*places) if places else [[]] * 5
+        found = pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "start", "length", "sequence_id", "offset"])
+        spark.createDataFrame(found, PLACES).coalesce(1).write.mode("append").parquet(folder)
+
+    while sequences.unused.any():
+        waiting, sequences.open = sequences.open[:seeds_at_once], sequences.open[seeds_at_once:]
+        while first < len(rows) and not sequences.unused[first]:
+            first += 1
+        new = first + np.flatnonzero(sequences.unused[first: first + 16 * seeds_at_once])[:seeds_at_once - len(waiting)]
+        seeds = [document for document, _ in waiting] + new.tolist()
+        wanted = spark.createDataFrame(pa.table({"row": rows[seeds]}), "row long")
+        terms = {row: unpacked(x, n) for row, n, x in indexed.join(F.broadcast(wanted), "row").select("row", "n_terms", "terms").collect()}
+        unused = np.split(sequences.unused[by_row], np.cumsum(list(sizes.values()))[:-1])
+        hits = look_up(indexed, [terms[row] for row in rows[seeds].tolist()], dict(zip(sizes, unused)), weights, most)
+        near = {seed: by_row[np.searchsorted(rows, found, sorter=by_row)].tolist() for seed, found in zip(seeds, hits)}
+        for document, sequence in waiting:
+            sequences.fill(document, sequence, near)
+        for document in new.tolist():
+            if sequences.unused[document]:
+                sequences.fill(document, sequences.begin(document), near)
+        write()
+    sequences.close()
+    write()
 
 
 def pack(documents: DataFrame, window: int = 4096, end_id: int = 2, tokenizer: str = "word_bpe_49k.json",
@@ -240,42 +411,25 @@ def pack(documents: DataFrame, window: int = 4096, end_id: int = 2, tokenizer: s
     unsigned 32-bit integers), the document's doc_tokens, sequence_id, and
     offset in the sequence. Sequences are full or have a power of two of tokens.
     """
-    stored = checkpointed(tokenized(documents, end_id, tokenizer, folder))
-    total = stored.agg(F.count("*").alias("n"), F.sum("tokens").alias("tokens")).first()
-    counts = document_counts(stored)
-    # Terms of a single document find no neighbour; in a small corpus, those of a few documents are never too common.
-    usable = (counts > 1) & (counts <= max(COMMON * total["n"], 10))
-    weights = np.where(usable, np.log1p((total["n"] - counts + 0.5) / (counts + 0.5)), 0).astype(np.float32)
-    mean_tokens = (total["tokens"] or 1) / max(1, total["n"])
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 33
-        ids: list[int] = []
-        texts: list[np.ndarray] = []
-
-        def shard() -> pa.RecordBatch:
-            nonlocal number
-            rows = []
-            for sequence in pack_shard(texts, Index(texts, weights, mean_tokens), window):
-                offset = 0
-                for document, start, length in sequence:
-                    text = texts[document]
-                    crc = zlib.crc32(text[start: start + length].astype("<u4").tobytes())
-                    rows.append((ids[document], start, length, crc, len(text), number, offset))
-                    offset += length
-                number += 1
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+    stored = checkpointed(tokenized(documents, end_id, tokenizer, folder).withColumn("row", F.monotonically_increasing_id()))
+    indexed = checkpointed(with_terms(stored))
+    places = run_folder(documents.sparkSession, "packing")
+    order = stored.select("doc_id", "row", "tokens").toArrow().sort_by([("doc_id", "ascending"), ("row", "ascending")])
+    place(indexed, order, window, places)
 
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, tokens, packed_ids in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "tokens", "ids"))):
-                ids.append(doc_id)
-                texts.append(unpacked(packed_ids, tokens))
-                if len(ids) == SHARD:
-                    yield shard()
-                    ids.clear()
-                    texts.clear()
-        if ids:
-            yield shard()
-
-    return stored.mapInArrow(packed, PIECES)
+            rows = []
+            for doc_id, tokens, ids, pieces in zip(*(c.to_pylist() for c in batch.columns)):
+                text = unpacked(ids, tokens)
+                for piece in pieces:
+                    start, length = piece["start"], piece["length"]
+                    crc = zlib.crc32(text[start: start + length].astype("<u4").tobytes())
+                    rows.append((doc_id, start, length, crc, tokens, piece["sequence_id"], piece["offset"]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+
+    pieces = (documents.sparkSession.read.schema(PLACES).parquet(places)
+              .groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces")))
+    return stored.join(small_side(pieces), "row").select("doc_id", "tokens", "ids", "pieces").mapInArrow(summed, PIECES)
