@@ -129,6 +129,17 @@ def test_packing_finds_neighbours_in_other_partitions(spark):
         assert together > 0.6 * len(texts)
 
 
+def test_packing_fills_windows_with_short_related_documents(spark):
+    # Every text has the common word; more than the neighbours of one lookup are needed to fill a window.
+    texts = [f"common {'left' if i % 2 else 'right'}" for i in range(1200)]
+    rows = packing.pack(documents(spark, texts), window=1024).collect()
+    sides = {}
+    for r in rows:
+        sides.setdefault(r.sequence_id, []).append(r.doc_id % 2)
+    first = sides[min(sides)]
+    assert len(first) > 200 and len(set(first)) == 1
+
+
 def test_vector_search_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BUCKET_ROWS", 40)
     r = np.random.default_rng(3)
