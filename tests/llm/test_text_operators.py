@@ -183,6 +183,14 @@ def test_main_text_is_what_differs_or_is_marked(spark, tag):
     assert got[8].text == got[9].text == ""
 
 
+@pytest.mark.parametrize("url", ["http://a.org/", None])
+def test_pages_without_an_article_keep_their_text_beside_pages_with_one(spark, url):
+    pages = [(i, url, PAGE.format(tag="div" if i % 2 else "article", n=i).replace("</h1>", "</h1><h2>Printed on paper</h2>")) for i in range(12)]
+    got = {r.page_id: r for r in extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i in range(12):
+        assert got[i].text == f"Title {i}\nFirst & bold text {i} goes on\nSecond {i} <tag>\nItem {i}\nOther {i}"
+
+
 def test_quality_is_learnt_from_labels(spark):
     good, poor = sentences(700, seed=8), [t.upper().replace(" ", "!! ") for t in sentences(300, seed=9)]
     rude = [t.replace(" ", " numbskull ", 1) for t in sentences(300, seed=10)]  # a made-up insult among ordinary words

@@ -4,10 +4,11 @@ The pages of a host come from a few templates. A wrapper describes them as a
 regular expression over elements, without unions: it starts as one page and is
 aligned with one page after the other. Elements that only one side has become
 optional, runs of like elements or groups become repeated, and texts that differ
-become slots. The wrapper then tells which parts hold the pages' own text: what
-lies in an article or main element, else every slot whose text differs from page
-to page and isn't mostly links, in both cases without menus, adverts, comments and
-the like.
+become slots. A host's pages with text in an article or main element have a wrapper
+of their own, apart from its other pages. A wrapper tells which parts hold the pages'
+own text: every slot whose text differs from page to page and isn't mostly links,
+without menus, adverts, comments and the like. Where there is an article or main
+element, only the slots within it count, also those with many links.
 """
 
 from __future__ import annotations
@@ -206,25 +207,29 @@ def page_wrapper(page: str) -> Node:
     return root
 
 
-def decisions(wrapper: Node, pages: int) -> dict[str, list[str] | None]:
-    """For each path that holds main text: the template's texts there, which are left out."""
-    found: dict[str, list[str]] = {}
-    slots: list[tuple[tuple[str, ...], Node]] = []
+def in_main(path: tuple[str, ...]) -> bool:
+    """Whether a path lies in an article or main element, and in nothing beside the main text."""
+    return any(key.startswith("*") for key in path) and not any(key.startswith("!") for key in path)
 
-    def walk(node: Node, path: tuple[str, ...]) -> None:
-        if node.chars:
-            slots.append((path, node))
-        for item in node.items:
-            if not item.key.startswith("!"):
-                walk(item, path if item.key == "()" else (*path, item.key))
 
-    walk(wrapper, ())
-    main = [(path, node) for path, node in slots if any(key.startswith("*") for key in path)]
-    if main:
-        return {"/".join(path): [] for path, _ in main}
+def text_slots(node: Node, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], Node]]:
+    """(path, element) of each element with text of its own, without those beside the main text."""
+    if node.chars:
+        yield path, node
+    for item in node.items:
+        if not item.key.startswith("!"):
+            yield from text_slots(item, path if item.key == "()" else (*path, item.key))
+
+
+def decisions(wrapper: Node, pages: int) -> dict[str, list[str]]:
+    """For each path that holds main text: the template's texts there, which are left out."""
+    found: dict[str, list[str]] = {}
+    slots = list(text_slots(wrapper))
+    main = [(path, node) for path, node in slots if in_main(path)]
+    slots = main or slots
     varied = pages >= SHARED_BY and any(node.text is None for _, node in slots)
     for path, node in slots:
-        if 2 * node.linked > node.chars or any(key.startswith("header.") for key in path):
+        if not main and (2 * node.linked > node.chars or any(key.startswith("header.") for key in path)):
             continue
         constant = found.setdefault("/".join(path), [])
         if varied and node.text is not None and not node.optional:
@@ -232,40 +237,45 @@ def decisions(wrapper: Node, pages: int) -> dict[str, list[str] | None]:
     return found
 
 
-def main_text(page: str, keep: dict[str, list[str]]) -> str:
-    """The blocks of ``page`` that ``keep`` names, one a line."""
-    own = ((keep.get("/".join(path)), text) for path, text, _ in blocks(page))
+def main_text(page: str, keep: dict[str, dict[str, list[str]]]) -> str:
+    """The blocks of ``page`` that ``keep`` names for pages with ("main") or without ("plain") a main element, one a line."""
+    found = list(blocks(page))
+    paths = keep.get("main" if any(in_main(path) for path, _, _ in found) else "plain", {})
+    own = ((paths.get("/".join(path)), text) for path, text, _ in found)
     return "\n".join(text for constant, text in own if constant is not None and text not in constant)
 
 
 @lru_cache(1000)
-def unpacked_decisions(keep: str) -> dict[str, list[str]]:
+def unpacked_decisions(keep: str) -> dict[str, dict[str, list[str]]]:
     return json.loads(keep)
 
 
 def learn_wrappers(pages: DataFrame, most_hosts: int = 2000) -> DataFrame:
-    """(host, keep) for each host of ``pages`` (host, html); keep: its ``decisions`` as JSON.
+    """(host, keep) for each host of ``pages`` (host, html); keep: as JSON, the ``decisions``
+    for its pages with a main element ("main") and for the others ("plain").
 
     Every task aligns the pages it reads, so that a host with many pages is
     shared by all tasks, then a host's partial wrappers are aligned one by one.
     ``most_hosts`` bounds how many wrappers a task holds before it passes them on.
     """
-    schema = "host string, pages long, wrapper string"
+    schema = "host string, kind string, pages long, wrapper string"
 
-    def batch_of(wrappers: dict[str, tuple[int, Node]]) -> pa.RecordBatch:
-        rows = [(host, n, json.dumps(node.packed())) for host, (n, node) in wrappers.items()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.string()))],
-                                          ["host", "pages", "wrapper"])
+    def batch_of(wrappers: dict[tuple[str, str], tuple[int, Node]]) -> pa.RecordBatch:
+        rows = [(*key, n, json.dumps(node.packed())) for key, (n, node) in wrappers.items()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int64(), pa.string()))],
+                                          ["host", "kind", "pages", "wrapper"])
 
-    def add(wrappers: dict[str, tuple[int, Node]], host: str, pages: int, node: Node) -> None:
-        known = wrappers.get(host)
-        wrappers[host] = (known[0] + pages, merged(known[1], node)) if known else (pages, node)
+    def add(wrappers: dict[tuple[str, str], tuple[int, Node]], key: tuple[str, str], pages: int, node: Node) -> None:
+        known = wrappers.get(key)
+        wrappers[key] = (known[0] + pages, merged(known[1], node)) if known else (pages, node)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, tuple[int, Node]] = {}
+        wrappers: dict[tuple[str, str], tuple[int, Node]] = {}
         for batch in batches:
             for host, page in zip(batch.column("host"), batch.column("html")):
-                add(wrappers, host.as_py(), 1, page_wrapper(page.as_py()))
+                node = page_wrapper(page.as_py())
+                kind = "main" if any(in_main(path) for path, _ in text_slots(node)) else "plain"
+                add(wrappers, (host.as_py(), kind), 1, node)
                 if len(wrappers) > most_hosts:
                     yield batch_of(wrappers)
                     wrappers = {}
@@ -273,18 +283,20 @@ def learn_wrappers(pages: DataFrame, most_hosts: int = 2000) -> DataFrame:
             yield batch_of(wrappers)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, tuple[int, Node]] = {}
+        wrappers: dict[tuple[str, str], tuple[int, Node]] = {}
+        current = None
 
         def ready() -> pa.RecordBatch:
-            rows = [(host, json.dumps(decisions(node, n))) for host, (n, node) in wrappers.items()]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], ["host", "keep"])
+            keep = json.dumps({kind: decisions(node, n) for (_, kind), (n, node) in wrappers.items()})
+            return pa.RecordBatch.from_arrays([pa.array([current], pa.string()), pa.array([keep], pa.string())], ["host", "keep"])
 
         for batch in batches:
-            for host, pages, packed in zip(*(batch.column(c).to_pylist() for c in ("host", "pages", "wrapper"))):
-                if wrappers and host not in wrappers:
+            for host, kind, pages, packed in zip(*(batch.column(c).to_pylist() for c in ("host", "kind", "pages", "wrapper"))):
+                if wrappers and host != current:
                     yield ready()
                     wrappers = {}
-                add(wrappers, host, pages, Node.unpacked(json.loads(packed)))
+                current = host
+                add(wrappers, (host, kind), pages, Node.unpacked(json.loads(packed)))
         if wrappers:
             yield ready()
 
