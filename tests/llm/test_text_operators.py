@@ -211,6 +211,17 @@ def test_documents_like_the_target_lose_less(spark):
     assert max(got[i] for i in range(41, 60, 2)) < min(got[i] for i in range(40, 60, 2)) and got[60] is None
 
 
+def test_rare_words_tell_documents_apart(spark):
+    r = random.Random(15)
+    filler, topics = [f"f{i}" for i in range(1600)], [[f"{t}{i}" for i in range(3000)] for t in "ab"]
+    texts = [" ".join(x for pair in zip(r.choices(filler, k=60), r.choices(topics[i % 2], k=60)) for x in pair) for i in range(400)]
+    target = spark.createDataFrame([(i,) for i in range(0, 300, 2)], "doc_id long")
+    got = {x.doc_id: x.difference for x in language_model.loss_difference(documents(spark, texts), target).collect()}
+    assert max(got[i] for i in range(300, 400, 2)) < min(got[i] for i in range(301, 400, 2))
+    # A document in the target isn't favoured for words that the target has from it alone.
+    assert abs(np.mean([got[i] for i in range(0, 300, 2)]) - np.mean([got[i] for i in range(300, 400, 2)])) < 0.1
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -6,111 +6,158 @@ corpus counts are scaled to the target's size, so that only the kind of text
 differs. The difference of their losses, a token, tells how much a document is
 like the target; what makes every text hard or easy to predict cancels out.
 
-The vocabulary is the corpus's most frequent words. The others share classes by
-a hash, so that they count too. The models' size follows from the vocabulary
-alone, and a task holds both.
+Every word counts for itself, so the models grow with the corpus. They are dealt out
+by a hash of their n-grams. Documents are scored in blocks: a block asks each part of
+the models for the counts of its n-grams. A document's own counts are taken off before
+it is scored, else both models would know its rare words from the document itself.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.llm.common import checkpointed, small_side
 
-#: Words with a number of their own, classes that the others share, and one number for a text's start.
-WORDS, CLASSES = 1535, 512
-SIZE = WORDS + CLASSES + 1
-START = SIZE - 1
 #: How many observations the prior of a word weighs beside those after a certain word.
 PRIOR = 20.0
-#: Words that are counted at a time.
-BLOCK = 1 << 21
+#: Words in a block of documents, from which on it is closed, and words of the corpus for each part of the models.
+BLOCK, PART = 1 << 20, 1 << 22
+#: What an n-gram's last two bits say: a pair of words, a word, or a word that another follows.
+PAIR, WORD, BEFORE = range(3)
 
+BLOCKS = "block long, doc_ids array<long>, targets binary, sizes binary, words binary, codes binary, n long, in_target long"
+ANSWERS = "block long, part long, vocabulary long, target binary, n binary"
 
-class Numbers(dict):
-    """Maps a word to its number in the vocabulary, remembering up to a million words."""
 
-    def __init__(self, frequent: list[str]):
-        super().__init__()
-        self.frequent = {word: number for number, word in enumerate(frequent)}
+class Codes(dict):
+    """Numbers the words of a block in order of appearance."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        number = self.frequent.get(word)
-        self[word] = number = WORDS + zlib.crc32(word.encode()) % CLASSES if number is None else number
+        self[word] = number = len(self)
         return number
 
-    def cells(self, text: str) -> np.ndarray:
-        """previous number * SIZE + number, for each word of the text."""
-        words = text.lower().split()
-        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return np.concatenate([[START], numbers[:-1]]) * SIZE + numbers if len(numbers) else numbers
 
+def encoded(documents: DataFrame) -> DataFrame:
+    """Blocks of ``documents`` (doc_id, text, target), their words as numbers into a list of hashes."""
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 33
+        codes, ids, targets, parts, size = Codes(), [], [], [], 0
 
-def frequent_words(documents: DataFrame) -> list[str]:
-    """The most frequent words of all texts, ties in order of the word."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-
-        def sent() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        def closed() -> pa.RecordBatch:
+            sizes = np.array([len(x) for x in parts])
+            hashes = b"".join(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest() for word in codes)
+            row = (block, ids, np.array(targets, bool).tobytes(), sizes.tobytes(), hashes, np.concatenate(parts).tobytes(),
+                   size, int(sizes[np.array(targets, bool)].sum()))
+            types = (pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)],
+                                              ["block", "doc_ids", "targets", "sizes", "words", "codes", "n", "in_target"])
 
         for batch in batches:
-            for text in batch.column("text"):
-                counts.update(text.as_py().lower().split())
-                if len(counts) > 500_000:
-                    yield sent()
-                    counts.clear()
-        if counts:
-            yield sent()
-
-    found = documents.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in found.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
-
-
-def bigram_counts(documents: DataFrame, frequent: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word follows each other one, in the target documents and in all; at most SIZE * SIZE rows arrive."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = Numbers(frequent)
-        parts: list[np.ndarray] = []
-        size = 0
-
-        def sent() -> pa.RecordBatch:
-            # The last bit tells target documents from others.
-            cells, n = np.unique(np.concatenate(parts), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(cells >> 1), pa.array(np.where(cells & 1, n, 0)), pa.array(n)], ["cell", "target", "n"])
-
+            for doc_id, text, target in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "target"))):
+                words = text.lower().split()
+                parts.append(np.fromiter(map(codes.__getitem__, words), np.uint32, len(words)))
+                ids.append(doc_id)
+                targets.append(target)
+                size += len(words)
+                if size >= BLOCK or len(ids) >= BLOCK:
+                    yield closed()
+                    codes, ids, targets, parts, size, block = Codes(), [], [], [], 0, block + 1
+        if ids:
+            yield closed()
+
+    return documents.select("doc_id", "text", "target").mapInArrow(blocks, BLOCKS)
+
+
+class Block:
+    """The n-grams of a block: all pairs, then each word, then each word as the one before, a text's start last."""
+
+    def __init__(self, targets: bytes, sizes: bytes, words: bytes, codes: bytes):
+        self.targets, self.sizes = np.frombuffer(targets, bool), np.frombuffer(sizes, np.int64)
+        self.words = np.frombuffer(codes, np.uint32).astype(np.int64)
+        hashes = np.append(np.frombuffer(words, np.uint64), np.uint64(0x9E3779B97F4A7C15))
+        self.start = len(hashes) - 1
+        self.before = np.roll(self.words, 1)
+        self.before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = self.start
+        self.owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        pairs, self.pairs = np.unique(self.before * len(hashes) + self.words, return_inverse=True)
+        first, second = hashes[pairs // len(hashes)], hashes[pairs % len(hashes)]
+        mixed = (first * np.uint64(0xD6E8FEB86659FD93) + second) * np.uint64(0xFF51AFD7ED558CCD)
+        mixed ^= mixed >> np.uint64(32)
+        self.n_pairs = len(pairs)
+        kinds = np.repeat(np.array([PAIR, WORD, BEFORE], np.uint64), [len(pairs), self.start, self.start + 1])
+        self.keys = np.concatenate([mixed, hashes[:-1], hashes]) & ~np.uint64(3) | kinds
+
+    def dealt(self, parts: int) -> list[np.ndarray]:
+        """Which n-grams each part of the models holds."""
+        part = (self.keys >> np.uint64(24)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
+
+    def counts(self, only: np.ndarray | None = None) -> np.ndarray:
+        """How often each n-gram occurs, in all documents or those that ``only`` tells of."""
+        at = slice(None) if only is None else only[self.owner]
+        return np.concatenate([np.bincount(x[at], minlength=n) for x, n in (
+            (self.pairs, self.n_pairs), (self.words, self.start), (self.before, self.start + 1))])
+
+    def own(self, numbers: np.ndarray) -> np.ndarray:
+        """For each word of the block, how often its document has the n-gram of that number."""
+        _, at, n = np.unique(self.owner * (int(numbers.max(initial=0)) + 1) + numbers, return_inverse=True, return_counts=True)
+        return n[at]
+
+    def losses(self, target: np.ndarray, corpus: np.ndarray, in_target: int, in_all: int, vocabulary: int) -> Iterator[np.ndarray]:
+        """Each document's mean loss, in nats, by the target's model and by the corpus's, without its own counts."""
+        wanted = self.targets[self.owner]
+        places = (self.pairs, self.n_pairs + self.words, self.n_pairs + self.start + self.before)
+        own = [self.own(x) for x in (self.pairs, self.words, self.before)]
+        target_size = in_target - self.sizes * self.targets
+        scale = np.maximum(1, target_size) / np.maximum(1, in_all - self.sizes)
+        for counts, size, less, by in ((target, target_size, wanted, np.ones(len(scale))), (corpus, in_all - self.sizes, 1, scale)):
+            pair, word, before = ((counts[at] - n * less) * by[self.owner] for at, n in zip(places, own))
+            prior = (word + 0.5) / (size * by + 0.5 * vocabulary)[self.owner]
+            loss = -np.log((pair + PRIOR * prior) / (before + PRIOR))
+            yield np.bincount(self.owner, loss, len(self.sizes)) / np.maximum(1, self.sizes)
+
+
+def read_block(row: dict) -> Block:
+    return Block(row["targets"], row["sizes"], row["words"], row["codes"])
+
+
+def model_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    """For each block and part of the models, how often the block's n-grams there occur in the target and in the corpus."""
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, target in zip(batch.column("text"), batch.column("target").to_pylist()):
-                parts.append(numbers.cells(text.as_py()) << 1 | target)
-                size += len(parts[-1])
-                if size > BLOCK:
-                    yield sent()
-                    parts, size = [], 0
-        if parts:
-            yield sent()
-
-    found = (documents.select("text", F.col("target").cast("int").alias("target"))
-             .mapInArrow(counted, "cell long, target long, n long")
-             .groupBy("cell").agg(F.sum("target").alias("target"), F.sum("n").alias("n")).toArrow())
-    counts = np.zeros((2, SIZE * SIZE))
-    for row, name in zip(counts, ("target", "n")):
-        row[found["cell"].to_numpy()] = found[name].to_numpy()
-    return tuple(counts.reshape(2, SIZE, SIZE))
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """The loss, in nats, of each word after each other one."""
-    word = counts.sum(axis=0) + 0.5
-    return -np.log((counts + PRIOR * word / word.sum()) / (counts.sum(axis=1, keepdims=True) + PRIOR)).astype(np.float32)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                block = read_block(row)
+                target, n = (x.astype("<u4") for x in (block.counts(block.targets), block.counts()))
+                found = [(row["block"], part, block.keys[at].tobytes(), target[at].tobytes(), n[at].tobytes())
+                         for part, at in enumerate(block.dealt(parts))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), *[pa.binary()] * 3))],
+                                                 ["block", "part", "keys", "target", "n"])
+
+    def answered(asked: pa.Table) -> pa.Table:
+        rows = asked.to_pylist()
+        ends = np.cumsum([len(row["keys"]) // 8 for row in rows])[:-1]
+        keys, at = np.unique(np.frombuffer(b"".join(row["keys"] for row in rows), np.uint64), return_inverse=True)
+        answers = []
+        for name in ("target", "n"):
+            counts = np.bincount(at, np.frombuffer(b"".join(row[name] for row in rows), "<u4"), len(keys))
+            kind = "<u4" if counts.max(initial=0) < 1 << 32 else "<u8"
+            answers.append([x.tobytes() for x in np.split(counts.astype(kind)[at], ends)])
+        vocabulary = int(np.count_nonzero(keys & np.uint64(3) == WORD))
+        return pa.table([asked["block"], asked["part"], pa.array([vocabulary] * len(rows), pa.int64()),
+                         *(pa.array(x, pa.binary()) for x in answers)], ["block", "part", "vocabulary", "target", "n"])
+
+    return (blocks.select("block", "targets", "sizes", "words", "codes")
+            .mapInArrow(asked, "block long, part long, keys binary, target binary, n binary")
+            .groupBy("part").applyInArrow(answered, ANSWERS))
 
 
 def loss_difference(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -121,27 +168,32 @@ def loss_difference(documents: DataFrame, target: DataFrame) -> DataFrame:
     Returns doc_id, n_words, target_loss and corpus_loss (means over its words)
     and difference, the first less the second: below zero for documents more
     like the target than like the corpus. Documents without words, null ones
-    included, have null losses; without target documents all differences are
-    about the same, as the target's model is its prior.
+    included, have null losses; without target documents the target's model is
+    its prior.
     """
     wanted = small_side(checkpointed(target.where("doc_id IS NOT NULL").select("doc_id").distinct().withColumn("target", F.lit(True))))
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    frequent = frequent_words(texts)
-    in_target, in_all = bigram_counts(texts.join(wanted, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False))), frequent)
-    matched = in_all * (max(1.0, in_target.sum()) / max(1.0, in_all.sum()))
-    tables = documents.sparkSession.sparkContext.broadcast((losses(in_target).ravel(), losses(matched).ravel()))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = Numbers(frequent)
-        for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                cells = numbers.cells(text.as_py())
-                rows.append((len(cells), *(float(t[cells].mean(dtype=np.float64)) if len(cells) else None for t in tables.value)))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.float64(), pa.float64()))] if rows else \
-                [pa.array([], t) for t in (pa.int64(), pa.float64(), pa.float64())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_words", "target_loss", "corpus_loss"])
-
-    return (texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(scored, "doc_id long, n_words long, target_loss double, corpus_loss double")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, "doc_id", "left")
+    blocks = checkpointed(encoded(texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                                               F.coalesce("target", F.lit(False)).alias("target"))))
+    total = blocks.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("in_target"), F.lit(0)).alias("target")).first()
+    in_all, in_target = total["n"], total["target"]
+    parts = in_all // PART + 1
+
+    def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        read = read_block(row)
+        counts = np.zeros((2, len(read.keys)))
+        dealt, vocabulary = read.dealt(parts), 0
+        for answer in answers.to_pylist():
+            at = dealt[answer["part"]]
+            vocabulary += answer["vocabulary"]
+            for line, name in zip(counts, ("target", "n")):
+                line[at] = np.frombuffer(answer[name], "<u4" if len(answer[name]) == 4 * len(at) else "<u8")
+        empty = read.sizes == 0
+        losses = [pa.array(x, pa.float64(), mask=empty) for x in read.losses(*counts, in_target, in_all, vocabulary)]
+        return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(read.sizes), *losses],
+                        ["doc_id", "n_words", "target_loss", "corpus_loss"])
+
+    return (blocks.groupBy("block").cogroup(model_counts(blocks, parts).groupBy("block"))
+            .applyInArrow(scored, "doc_id long, n_words long, target_loss double, corpus_loss double")
             .withColumn("difference", F.col("target_loss") - F.col("corpus_loss")))
