@@ -97,6 +97,17 @@ def test_token_counts_equal_the_tokenizer(spark):
     assert got[0].n_tokens == got[0].n_bytes == 0 and got[5].n_bytes == len(ODD[5].encode()) and got[6].over_limit
 
 
+def test_slices_of_a_long_text_are_counted_by_several_tasks(spark, monkeypatch):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(token_counts, "SLICE", 1000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [" ".join(sentences(n, seed=n)) for n in (1, 30, 700)] + ["é 日本 " * 900, "x" * 3000]
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    rows = spark.createDataFrame([(0, 0, len(texts[2]), texts[2])], "row long, doc_id long, n_bytes long, text string")
+    assert token_counts.sliced_maps(rows, lambda: path).selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

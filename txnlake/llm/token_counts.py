@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, reduce
 from typing import NamedTuple
 
@@ -35,6 +35,8 @@ PRETOKEN = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{S
 PART = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Characters of a text that are counted at a time.
 SLICE = 1 << 20
+#: Neighbouring slices that are joined in one step.
+TOGETHER = 64
 #: Entries that a Python process remembers, before it starts anew: parts of texts, and transitions.
 MOST_PARTS, MOST_TRANSITIONS = 600_000, 600_000
 
@@ -193,10 +195,7 @@ class TokenCounter(dict):
         return SliceMap(a.head, a.count + self.whole(a.tail + b.head) + b.count, b.tail)
 
     def tokens(self, text: str) -> int:
-        if len(text) <= SLICE:
-            return self.whole(text)
-        joined = reduce(self.compose, (self.slice_map(text[i: i + SLICE]) for i in range(0, len(text), SLICE)))
-        return self.whole(joined.head) + joined.count + self.whole(joined.tail or "")
+        return self.whole(text)
 
 
 @cache
@@ -205,6 +204,45 @@ def counter(path: str) -> TokenCounter:
     return TokenCounter(path)
 
 
+def sliced_maps(texts: DataFrame, path: Callable[[], str]) -> DataFrame:
+    """The map of each slice of ``texts`` (row, doc_id, n_bytes, text), dealt out so that a text's slices are counted side by side."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                text = batch.column("text")[i].as_py()
+                for number, at in enumerate(range(0, len(text), SLICE)):
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch.column(c).slice(i, 1) for c in ("row", "doc_id", "n_bytes")), pa.array([number], pa.int64()),
+                         pa.array([text[at: at + SLICE]], pa.string())], ["row", "doc_id", "n_bytes", "number", "text"])
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = counter(path())
+        for batch in batches:
+            maps = [tokens.slice_map(text.as_py()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("row", "doc_id", "n_bytes", "number")), pa.array([m.head for m in maps], pa.string()),
+                 pa.array([m.count for m in maps], pa.int64()), pa.array([m.tail for m in maps], pa.string())],
+                ["row", "doc_id", "n_bytes", "number", "head", "count", "tail"])
+
+    key = "row long, doc_id long, n_bytes long, number long"
+    return (texts.mapInArrow(cut, f"{key}, text string")
+            .repartition(texts.sparkSession.sparkContext.defaultParallelism, "row", "number")
+            .mapInArrow(mapped, f"{key}, head string, count long, tail string"))
+
+
+def joined_maps(maps: DataFrame, path: Callable[[], str], together: int) -> DataFrame:
+    """``maps`` with up to ``together`` neighbouring slices of a text as one."""
+    def joined(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("number")
+        whole = reduce(counter(path()).compose, map(SliceMap, *(rows[c].to_pylist() for c in ("head", "count", "tail"))))
+        first = rows.slice(0, 1)
+        return pa.table([*(first[c] for c in ("row", "doc_id", "n_bytes")), pa.array([first["number"][0].as_py() // together], pa.int64()),
+                         pa.array([whole.head], pa.string()), pa.array([whole.count], pa.int64()), pa.array([whole.tail], pa.string())],
+                        names=rows.column_names)
+
+    return maps.groupBy("row", F.expr(f"number div {together}")).applyInArrow(joined, maps.schema)
+
+
 def count_tokens(documents: DataFrame, limit: int = 512, tokenizer: str = "byte_bpe_50k.json",
                  folder: str | None = None) -> DataFrame:
     """The size of every document in bytes and tokens.
@@ -214,17 +252,32 @@ def count_tokens(documents: DataFrame, limit: int = 512, tokenizer: str = "byte_
     variable TOKENIZER_DIR names where a task runs. Strings of special tokens
     within a text count as those tokens; none are added. Returns doc_id, n_bytes
     (UTF-8), n_tokens and over_limit (more than ``limit`` tokens) for each row.
-    A null text counts as empty.
+    A null text counts as empty. Long texts are counted in slices, by several tasks.
     """
+    def path() -> str:
+        return os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = counter(os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer)).tokens
+        tokens = counter(path()).tokens
         for batch in batches:
             counts = pa.array((tokens(t.as_py()) for t in batch.column("text")), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), counts],
                                              ["doc_id", "n_bytes", "n_tokens"])
 
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = counter(path()).whole
+        for batch in batches:
+            counts = [whole(head) + count + whole(tail or "") for head, count, tail in
+                      zip(*(batch.column(c).to_pylist() for c in ("head", "count", "tail")))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts, pa.int64())],
+                                             ["doc_id", "n_bytes", "n_tokens"])
+
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
                             text.alias("text"))
-    return (rows.mapInArrow(counted, "doc_id long, n_bytes long, n_tokens long")
+    counts = "doc_id long, n_bytes long, n_tokens long"
+    maps = sliced_maps(rows.where(F.col("n_bytes") > SLICE).select(F.monotonically_increasing_id().alias("row"), "*"), path)
+    # A text has at most 2 GB, thus some 2,000 slices: two steps join them all.
+    long = joined_maps(joined_maps(maps, path, TOGETHER), path, TOGETHER).mapInArrow(finished, counts)
+    return (rows.where(F.col("n_bytes") <= SLICE).mapInArrow(counted, counts).unionByName(long)
             .withColumn("over_limit", F.col("n_tokens") > limit))
