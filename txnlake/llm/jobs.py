@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm import (decontaminate, extraction, language_model, line_dedup, packing, quality, simhash, token_counts,
-                         url_reputation, vector_search)
+from txnlake.llm import (decontaminate, divergence, extraction, hard_negatives, language_model, line_dedup, packing, quality, repeats,
+                         simhash, token_counts, url_reputation, vector_search)
 from txnlake.llm.common import table
 
 #: Hand-written decisions on urls: verdict, then host and path.
@@ -82,3 +82,20 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
 def language_model_job(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document is like the documents labelled good than like the corpus."""
     return language_model.loss_difference(table(spark, root, "documents"), good_labels(spark, root).where("good").select("doc_id"))
+
+
+def hard_negatives_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh vector's label is moved on by one first, as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(table(spark, root, "embeddings"), label=label)
+
+
+def repeats_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat an earlier one, and a digest of the text that is left."""
+    return (repeats.remove_repeats(table(spark, root, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed"))
+
+
+def source_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in their use of words."""
+    return divergence.audit_sources(table(spark, root, "documents"))
