@@ -140,6 +140,34 @@ def test_packing_finds_neighbours_in_other_partitions(spark):
         assert together > 0.6 * len(texts)
 
 
+def full_search(texts, k):
+    """The ``k`` other texts most like each one by BM25, written out over all texts and tokens."""
+    from tokenizers import Tokenizer
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    vocabulary = {w: i for i, w in enumerate(sorted({w for ws in words for w in ws}))}
+    often = np.zeros((len(texts), len(vocabulary)))
+    for row, ws in zip(often, words):
+        np.add.at(row, [vocabulary[w] for w in ws], 1)
+    found, length = often > 0, often.sum(axis=1, keepdims=True)
+    weight = np.log1p((len(texts) - found.sum(axis=0) + 0.5) / (found.sum(axis=0) + 0.5))
+    scores = found @ (weight * often * 2.2 / (often + 1.2 * (0.25 + 0.75 * length / length.mean()))).T
+    np.fill_diagonal(scores, -1)
+    return np.argsort(-scores, axis=1, kind="stable")[:, :k]
+
+
+def test_shards_hold_nine_in_ten_of_the_neighbours_that_a_full_search_finds(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD", 500)
+    r = random.Random(21)
+    common, topics = sentences(1, seed=22, words=200)[0].split(), [s.split() for s in sentences(40, seed=23, words=60)]
+    texts = [" ".join(r.choices(common, k=60) + r.choices(topics[r.randrange(40)], k=40)) for _ in range(2000)]
+    shards = packing.dealt(documents(spark, texts), 2, "word_bpe_49k.json", None)[1].selectExpr("doc_id", "spark_partition_id() AS shard").collect()
+    shard = {x.doc_id: x.shard for x in shards}
+    near = full_search(texts, 5)
+    assert len(set(shard.values())) > 3
+    assert np.mean([shard[i] == shard[j] for i, others in enumerate(near.tolist()) for j in others]) >= 0.9
+
+
 def test_packing_fills_windows_with_short_related_documents(spark):
     # Every text has the common word; more than the neighbours of one lookup are needed to fill a window.
     texts = [f"common {'left' if i % 2 else 'right'}" for i in range(1200)]

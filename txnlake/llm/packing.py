@@ -1,12 +1,16 @@
 """Pack documents into training sequences, related documents together.
 
-Each document that starts a sequence looks up the documents most like it, by BM25
-over token ids, and the best ones not yet used fill the rest of the sequence.
-Where none of those at hand fits whole, the best one is cut and goes on in the next
-sequence, so sequences are full. A lookup covers every document of the table: a
-block of seeds is sent to all tasks, each scores its own documents, and the best
-hits are merged for each seed. Seeds whose hits are used up look again among the
-documents that are left.
+Documents are dealt by content into the shards of a BM25 index over token ids, and
+each shard is packed by one task: the document that starts a sequence looks up the
+unused ones most like it, and these fill the rest of the sequence, best first. Where
+none of the best fits whole, the first of them is cut and starts the next sequence,
+so sequences are full.
+
+To deal by content, every document gets a sketch, the weighted sum of its tokens'
+random directions, and is named by its nearest few of some landmarks, in order.
+Sorted by that name, documents of a kind lie together however many there are, and
+cuts between shards may fall anywhere, even within a large group of copies. Only the
+landmarks come from a sample.
 """
 
 from __future__ import annotations
@@ -21,24 +25,22 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.common import checkpointed, small_side
-from txnlake.session import run_folder
+from txnlake.llm.common import checkpointed
 
-#: Documents that a task scores at a time.
-SHARD = 8192
+#: Documents, and tokens, in a shard of the index, about; one task's memory holds it.
+SHARD, SHARD_TOKENS = 8192, 1 << 23
 #: BM25's usual settings: how soon repeats of a term stop counting, and how much long documents are held back.
 K1, B = 1.2, 0.75
-#: The most frequent terms, which are scored as a dense matrix; it changes the speed, not the scores.
+#: The most frequent terms of a shard, whose scores are kept for every document; it changes the speed, not the scores.
 DENSE = 1024
-#: Neighbours that a seed fetches at a time, at least, and seeds that are scored at a time.
-NEIGHBOURS, GROUP = 64, 256
-#: Seeds in a lookup, at least and at most; between, a sixteenth of all sequences.
-FEWEST_SEEDS, MOST_SEEDS = 1024, 8192
-#: Hits that a lookup brings back at most.
-MOST_HITS = 1 << 21
+#: How many of the best neighbours may fill a gap whole before one is cut.
+FITTING = 32
+#: Documents from which the landmarks are learnt, about; landmarks, how many of them name a document, and numbers in a sketch.
+SAMPLE, LANDMARKS, NEAREST, SKETCH = 8192, 256, 3, 128
 #: Words whose ids a Python process remembers; the frequent ones come early, later ones are looked up again.
 MOST_WORDS = 700_000
 #: Bytes of text that are tokenized at a time.
@@ -47,7 +49,6 @@ BLOCK = 1 << 22
 LETTERS_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-PLACES = "row long, start long, length long, sequence_id long, offset long"
 
 
 class WordIds(dict):
@@ -103,8 +104,68 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def tokenized(documents: DataFrame, end_id: int, tokenizer: str, folder: str | None) -> DataFrame:
-    """(doc_id, tokens, ids) of each document; ids: packed as unsigned 32-bit integers, or 16-bit if all fit."""
+class Landmarks:
+    """Names documents by the landmarks that their sketches lie nearest to."""
+
+    def __init__(self, weights: np.ndarray):
+        signs = np.random.default_rng(1).integers(0, 2, (len(weights), SKETCH), np.int8)
+        self.directions = (2 * signs - 1).astype(np.float32) * weights.astype(np.float32)[:, None]
+        self.center = np.zeros(SKETCH, np.float32)
+        self.places = np.zeros((1, SKETCH), np.float32)
+
+    def sketches(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A direction for each document, given all documents' tokens in a row and where each starts."""
+        ids = np.minimum(ids, len(self.directions) - 1)  # tokens that the sample lacks count as one
+        found = np.concatenate([np.add.reduceat(self.directions[ids[a:b]], own - a) for a, b, own in spans(starts, len(ids))])
+        found /= np.maximum(np.linalg.norm(found, axis=1), 1e-9)[:, None]
+        return found - self.center
+
+    def learn(self, sketches: np.ndarray) -> None:
+        """Place the landmarks by k-means, and number them so that those of a kind follow each other."""
+        if not len(sketches):
+            return
+        self.center = sketches.mean(axis=0)
+        sketches = sketches - self.center
+        places = sketches[np.random.default_rng(2).permutation(len(sketches))[:LANDMARKS]]
+        for _ in range(12):
+            nearest = np.argmax(sketches @ places.T - (places * places).sum(axis=1) / 2, axis=1)
+            often = np.bincount(nearest, minlength=len(places))
+            sums = np.zeros_like(places)
+            np.add.at(sums, nearest, sketches)
+            places = np.where(often[:, None] > 0, sums / np.maximum(often, 1)[:, None], places)
+        groups, centers = [[i] for i in range(len(places))], places
+        while len(groups) > 1:  # join the nearest two
+            apart = ((centers[:, None] - centers) ** 2).sum(axis=2)
+            np.fill_diagonal(apart, np.inf)
+            i, j = np.unravel_index(np.argmin(apart), apart.shape)
+            groups[i] += groups[j]
+            del groups[j]
+            centers = np.delete(centers, j, axis=0)
+            centers[i - (j < i)] = places[groups[i - (j < i)]].mean(axis=0)
+        order = groups[0]
+        self.places = places[order].astype(np.float32)
+
+    def names(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        nearness = self.sketches(ids, starts) @ self.places.T - (self.places * self.places).sum(axis=1) / 2
+        name = np.zeros(len(starts), np.int64)
+        for _ in range(NEAREST):
+            best = np.argmax(nearness, axis=1)
+            nearness[np.arange(len(best)), best] = -np.inf
+            name = name * LANDMARKS + best
+        return name
+
+
+def spans(starts: np.ndarray, end: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Runs of whole documents of about 2**18 tokens: first token, end, and the documents' starts."""
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, end, 1 << 18)))
+    for own in np.split(starts, cuts[cuts > 0]):
+        if len(own):
+            at = np.searchsorted(starts, own[-1], "right")
+            yield int(own[0]), int(starts[at]) if at < len(starts) else end, own
+
+
+def tokenized(documents: DataFrame, end_id: int, tokenizer: str, folder: str | None, landmarks: Broadcast | None = None) -> DataFrame:
+    """(doc_id, name, tokens, ids) of each document; name: by the landmarks, else 0; ids: packed as unsigned 32-bit integers, or 16-bit if all fit."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer))
         kind = np.dtype("<u2" if words.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -119,283 +180,166 @@ def tokenized(documents: DataFrame, end_id: int, tokenizer: str, folder: str | N
                 starts = np.concatenate([[0], ends])
                 packed_ids = pa.Array.from_buffers(pa.binary(), len(ends), [
                     None, pa.py_buffer((starts * kind.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(kind))])
+                names = landmarks.value.names(ids, starts[:-1]) if landmarks else np.zeros(len(ends), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first), pa.array(np.diff(starts)), packed_ids],
-                    ["doc_id", "tokens", "ids"])
+                    [batch.column("doc_id").slice(first, last - first), pa.array(names), pa.array(np.diff(starts)), packed_ids],
+                    ["doc_id", "name", "tokens", "ids"])
                 first = last
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                             F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    return rows.mapInArrow(encoded, "doc_id long, tokens long, ids binary")
+    return rows.mapInArrow(encoded, "doc_id long, name long, tokens long, ids binary")
 
 
 def unpacked(ids: bytes, tokens: int) -> np.ndarray:
     return np.frombuffer(ids, "<u2" if len(ids) == 2 * tokens else "<u4")
 
 
-def with_terms(stored: DataFrame) -> DataFrame:
-    """(row, tokens, n_terms, terms, often) of each document: its distinct token ids and how often each occurs."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(unpacked(ids, tokens), return_counts=True)
-                     for ids, tokens in zip(batch.column("ids").to_pylist(), batch.column("tokens").to_pylist())]
-            often = [n.astype("<u2" if n.max() < 1 << 16 else "<u4").tobytes() for _, n in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("tokens"), pa.array([len(t) for t, _ in found], pa.int64()),
-                 pa.array([t.tobytes() for t, _ in found], pa.binary()), pa.array(often, pa.binary())],
-                ["row", "tokens", "n_terms", "terms", "often"])
-
-    return stored.select("row", "tokens", "ids").mapInArrow(counted, "row long, tokens long, n_terms long, terms binary, often binary")
-
-
-def document_counts(indexed: DataFrame) -> np.ndarray:
+def document_counts(stored: DataFrame) -> np.ndarray:
     """In how many documents each token id occurs. As long as the vocabulary, however many documents there are."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for terms, n in zip(batch.column("terms").to_pylist(), batch.column("n_terms").to_pylist()):
-                x = unpacked(terms, n)
-                if (most := int(x[-1])) >= len(counts):
+            for ids, tokens in zip(batch.column("ids").to_pylist(), batch.column("tokens").to_pylist()):
+                x = unpacked(ids, tokens)
+                if (most := int(x.max())) >= len(counts):
                     counts = np.pad(counts, (0, most + 1 - len(counts)))
-                counts[x] += 1
+                counts[x] += 1  # once for each distinct id
         terms = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts[terms])], ["term", "documents"])
 
-    found = (indexed.select("terms", "n_terms").mapInArrow(counted, "term long, documents long")
+    found = (stored.select("ids", "tokens").mapInArrow(counted, "term long, documents long")
              .groupBy("term").agg(F.sum("documents").alias("documents")).toPandas())
     counts = np.zeros(int(found["term"].max()) + 1 if len(found) else 1, np.int64)
     counts[found["term"]] = found["documents"]
     return counts
 
 
-class Weights:
-    """What BM25 needs to know of all documents."""
+def term_weights(counts: np.ndarray, documents: int) -> np.ndarray:
+    """BM25's weight of each term by the number of documents that have it."""
+    return np.where(counts > 0, np.log1p((documents - counts + 0.5) / (counts + 0.5)), 0).astype(np.float32)
 
-    def __init__(self, counts: np.ndarray, documents: int, mean_tokens: float):
-        self.terms = np.where(counts > 0, np.log1p((documents - counts + 0.5) / (counts + 0.5)), 0).astype(np.float32)
-        self.mean_tokens = mean_tokens
-        #: The column of each of the most frequent terms in dense matrices, -1 for the others.
-        self.column = np.full(len(counts), -1)
-        frequent = np.argsort(-counts, kind="stable")[:DENSE]
-        self.column[frequent] = np.arange(len(frequent))
 
-    def postings(self, often: np.ndarray, terms: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        return (self.terms[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * tokens / self.mean_tokens))).astype(np.float32)
+def learn_landmarks(documents: DataFrame, n: int, end_id: int, tokenizer: str, folder: str | None) -> Landmarks:
+    """Landmarks learnt from a random sample of about ``SAMPLE`` of the ``n`` documents."""
+    rows = documents if n <= SAMPLE else documents.sample(SAMPLE / n, seed=1)
+    sample = checkpointed(tokenized(rows, end_id, tokenizer, folder))
+    landmarks = Landmarks(term_weights(document_counts(sample), min(n, SAMPLE)))
+    sent = documents.sparkSession.sparkContext.broadcast(landmarks)
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [unpacked(ids, tokens) for ids, tokens in zip(batch.column("ids").to_pylist(), batch.column("tokens").to_pylist())]
+            if texts:
+                starts = np.cumsum([0, *map(len, texts)])[:-1]
+                found = sent.value.sketches(np.concatenate(texts), starts)
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary())], ["sketch"])
+
+    sketches = sample.select("ids", "tokens").mapInArrow(sketched, "sketch binary").toArrow()["sketch"].to_pylist()
+    landmarks.learn(np.frombuffer(b"".join(sorted(sketches)), np.float32).reshape(-1, SKETCH))
+    sent.destroy()
+    return landmarks
 
 
 class Index:
-    """BM25 over some documents: (tokens, terms, often) of each."""
-
-    def __init__(self, documents: list[tuple[int, np.ndarray, np.ndarray]], weights: Weights):
-        self.size, self.column = len(documents), weights.column
-        sizes = [len(terms) for _, terms, _ in documents]
-        terms = np.concatenate([terms for _, terms, _ in documents]).astype(np.int64)
-        tokens = np.repeat([n for n, _, _ in documents], sizes).astype(np.float32)
-        scores = weights.postings(np.concatenate([often for _, _, often in documents]).astype(np.float32), terms, tokens)
-        owners = np.repeat(np.arange(self.size), sizes)
-        columns = self.column[terms]
-        dense = columns >= 0
-        self.dense = np.zeros((DENSE, self.size), np.float32)
-        self.dense[columns[dense], owners[dense]] = scores[dense]
-        terms, owners, scores = terms[~dense], owners[~dense], scores[~dense]
-        order = np.argsort(terms, kind="stable")
-        self.owners, self.scores = owners[order], scores[order]
-        self.starts = np.searchsorted(terms[order], np.arange(len(self.column) + 1))
-
-    def likeness(self, seeds: list[np.ndarray]) -> np.ndarray:
-        """The score of every document for each seed, given by its distinct terms."""
-        wanted = np.zeros((len(seeds), DENSE), np.float32)
-        for row, terms in zip(wanted, seeds):
-            columns = self.column[terms]
-            row[columns[columns >= 0]] = 1
-        found = wanted @ self.dense
-        for row, terms in zip(found, seeds):
-            terms = terms[self.column[terms] < 0].astype(np.int64)
-            first = self.starts[terms]
-            sizes = self.starts[terms + 1] - first
-            ends = np.cumsum(sizes)
-            if len(ends) and ends[-1]:
-                at = np.arange(ends[-1]) + np.repeat(first - (ends - sizes), sizes)
-                row += np.bincount(self.owners[at], self.scores[at], self.size).astype(np.float32)
+    """BM25 over the documents of one shard, given by their token ids."""
+
+    def __init__(self, texts: list[np.ndarray], weights: np.ndarray, mean_tokens: float):
+        found = [np.unique(x, return_counts=True) for x in texts]
+        self.terms = [terms for terms, _ in found]
+        sizes = [len(terms) for terms in self.terms]
+        terms = np.concatenate(self.terms).astype(np.int64)
+        often = np.concatenate([n for _, n in found]).astype(np.float32)
+        length = np.repeat(np.array([len(x) for x in texts], np.float32), sizes)
+        scores = (weights[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * length / mean_tokens))).astype(np.float32)
+        owners = np.repeat(np.arange(len(texts)), sizes)
+        counts = np.bincount(terms, minlength=len(weights))
+        self.row = np.full(len(weights), -1)
+        frequent = np.argsort(-counts, kind="stable")[:DENSE]
+        self.row[frequent] = np.arange(len(frequent))
+        dense = self.row[terms] >= 0
+        self.dense = np.zeros((len(frequent), len(texts)), np.float32)
+        self.dense[self.row[terms[dense]], owners[dense]] = scores[dense]
+        order = np.argsort(terms[~dense], kind="stable")
+        self.owners, self.scores = owners[~dense][order], scores[~dense][order]
+        self.starts = np.searchsorted(terms[~dense][order], np.arange(len(weights) + 1))
+
+    def likeness(self, document: int) -> np.ndarray:
+        """The score of every document for the terms of this one."""
+        terms = self.terms[document]
+        rows = self.row[terms]
+        found = self.dense[rows[rows >= 0]].sum(axis=0)
+        terms = terms[rows < 0].astype(np.int64)
+        first = self.starts[terms]
+        sizes = self.starts[terms + 1] - first
+        ends = np.cumsum(sizes)
+        if len(ends) and ends[-1]:
+            at = np.arange(ends[-1]) + np.repeat(first - (ends - sizes), sizes)
+            found += np.bincount(self.owners[at], self.scores[at], len(found)).astype(np.float32)
         return found
 
 
-def best(scores: np.ndarray, rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``most`` highest scores of each line, and their rows."""
-    if scores.shape[1] > most:
-        at = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-        scores, rows = np.take_along_axis(scores, at, 1), np.take_along_axis(rows, at, 1)
-    return scores, rows
-
-
-def look_up(indexed: DataFrame, seeds: list[np.ndarray], unused: dict[int, np.ndarray], weights, most: int) -> list[list[int]]:
-    """For each seed, given by its distinct terms, the rows of the ``most`` unused documents most like it, best first.
+def pack_shard(index: Index, tokens: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences as lists of (document, start, length), each token in exactly one.
 
-    ``unused`` tells it of each document of a partition; ``weights`` is a broadcast of ``Weights``.
+    All are full but for the last ones, which have powers of two of tokens.
     """
-    context = indexed.sparkSession.sparkContext
-    sent = context.broadcast((seeds, {p: np.packbits(x) for p, x in unused.items()}))
-    schema = "part long, scores binary, rows binary"
-
-    def batch_of(found: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found.keys(), pa.int64()), pa.array([s.tobytes() for s, _ in found.values()], pa.binary()),
-             pa.array([r.tobytes() for _, r in found.values()], pa.binary())], ["part", "scores", "rows"])
-
-    def add(found: dict[int, tuple[np.ndarray, np.ndarray]], part: int, scores: np.ndarray, rows: np.ndarray) -> None:
-        if part in found:
-            scores, rows = np.hstack([found[part][0], scores]), np.hstack([found[part][1], rows])
-        found[part] = best(scores, rows, most)
-
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, packed = sent.value
-        bits: dict[int, np.ndarray] = {}
-        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        rows: list[int] = []
-        texts: list[tuple[int, np.ndarray, np.ndarray]] = []
-
-        def search() -> None:
-            index = Index(texts, weights.value)
-            for part in range(0, len(seeds), GROUP):
-                scores = index.likeness(seeds[part: part + GROUP])
-                add(found, part, scores, np.broadcast_to(np.array(rows), scores.shape))
-            rows.clear()
-            texts.clear()
-
-        for batch in batches:
-            for row, tokens, n, terms, often in zip(*(c.to_pylist() for c in batch.columns)):
-                partition, at = row >> 33, row & (1 << 33) - 1
-                if partition not in bits:
-                    bits[partition] = np.unpackbits(packed[partition])
-                if bits[partition][at]:
-                    rows.append(row)
-                    texts.append((tokens, unpacked(terms, n), unpacked(often, n)))
-                    if len(rows) == SHARD:
-                        search()
-        if rows:
-            search()
-        if found:
-            yield batch_of(found)
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for part, scores, rows in zip(*(c.to_pylist() for c in batch.columns)):
-                lines = min(GROUP, len(sent.value[0]) - part)
-                add(found, part, np.frombuffer(scores, np.float32).reshape(lines, -1), np.frombuffer(rows, np.int64).reshape(lines, -1))
-        if found:
-            yield batch_of(found)
-
-    hits: list[list[int]] = [[] for _ in seeds]
-    for part, scores, rows in indexed.mapInArrow(searched, schema).repartition("part").mapInArrow(merged, schema).collect():
-        lines = min(GROUP, len(seeds) - part)
-        scores, rows = np.frombuffer(scores, np.float32).reshape(lines, -1), np.frombuffer(rows, np.int64).reshape(lines, -1)
-        for i, order in enumerate(np.lexsort((rows, -scores))):
-            hits[part + i] = rows[i, order[scores[i, order] > 0]].tolist()
-    sent.destroy()
-    return hits
-
-
-class Sequences:
-    """Sequences as they fill up: lists of (document, start, length), each token in exactly one."""
-
-    def __init__(self, tokens: np.ndarray, window: int):
-        self.tokens, self.window = tokens, window
-        self.unused = np.ones(len(tokens), bool)
-        #: Finished ones, and those with space left: the document whose neighbours they take, and their pieces.
-        self.full: list[list[tuple[int, int, int]]] = []
-        self.open: list[tuple[int, list[tuple[int, int, int]]]] = []
-
-    def begin(self, document: int, start: int = 0) -> list[tuple[int, int, int]]:
-        """A sequence that starts with what is left of a document, once that has filled as many as it can by itself."""
-        self.unused[document] = False
-        left = int(self.tokens[document]) - start
-        while left >= self.window:
-            self.full.append([(document, start, self.window)])
-            start, left = start + self.window, left - self.window
-        return [(document, start, left)] if left else []
-
-    def fill(self, document: int, sequence: list[tuple[int, int, int]], near: dict[int, list[int]]) -> None:
-        """Add the neighbours of ``document``; a cut one goes on in a sequence with its own neighbours, if ``near`` has them."""
-        while sequence:
-            space = self.window - sum(length for _, _, length in sequence)
-            left = [d for d in near.get(document, ()) if self.unused[d]]
-            while space and left:
-                last = left.pop(next((i for i, d in enumerate(left) if self.tokens[d] <= space), 0))
-                length = min(space, int(self.tokens[last]))
-                self.unused[last] = False
-                sequence.append((last, 0, length))
-                space -= length
-            if space:
-                self.open.append((document, sequence))
-                return
-            self.full.append(sequence)
-            document, sequence = last, self.begin(last, length)
-
-    def close(self) -> None:
-        """Lay the open sequences end to end and cut them; the last ones have powers of two of tokens, so they need no padding."""
-        pieces = [piece for _, sequence in self.open for piece in sequence][::-1]
-        left = sum(length for _, _, length in pieces)
-        while left:
-            size = min(self.window, 1 << left.bit_length() - 1)
-            left -= size
-            part = []
-            while size:
-                document, start, length = pieces.pop()
-                taken = min(size, length)
-                part.append((document, start, taken))
-                size -= taken
-                if taken < length:
-                    pieces.append((document, start + taken, length - taken))
-            self.full.append(part)
-        self.open = []
-
-
-def place(indexed: DataFrame, order: pa.Table, window: int, folder: str) -> None:
-    """Write to ``folder`` where each piece of each document goes. ``order``: (row, tokens) of all documents, in order."""
-    spark = indexed.sparkSession
-    rows, tokens = order["row"].to_numpy(), order["tokens"].to_numpy()
-    by_row = np.argsort(rows)
-    sizes = dict(zip(*(x.tolist() for x in np.unique(rows >> 33, return_counts=True))))
-    mean_tokens = tokens.mean() if len(tokens) else 1
-    weights = spark.sparkContext.broadcast(Weights(document_counts(indexed), len(rows), mean_tokens))
-    most = max(NEIGHBOURS, int(2 * window / mean_tokens))
-    seeds_at_once = min(max(FEWEST_SEEDS, int(tokens.sum()) // window // 16), MOST_SEEDS, max(1, MOST_HITS // most))
-    sequences, written, first = Sequences(tokens, window), 0, 0
-
-    def write() -> None:
-        nonlocal written
-        places = []
-        for sequence in sequences.full:
-            offset = 0
-            for document, start, length in sequence:
-                places.append((rows[document], start, length, written, offset))
-                offset += length
-            written += 1
-        sequences.full = []
-        columns = zip(*places) if places else [[]] * 5
-        found = pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "start", "length", "sequence_id", "offset"])
-        spark.createDataFrame(found, PLACES).coalesce(1).write.mode("append").parquet(folder)
-
-    while sequences.unused.any():
-        waiting, sequences.open = sequences.open[:seeds_at_once], sequences.open[seeds_at_once:]
-        while first < len(rows) and not sequences.unused[first]:
-            first += 1
-        new = first + np.flatnonzero(sequences.unused[first: first + 16 * seeds_at_once])[:seeds_at_once - len(waiting)]
-        seeds = [document for document, _ in waiting] + new.tolist()
-        wanted = spark.createDataFrame(pa.table({"row": rows[seeds]}), "row long")
-        terms = {row: unpacked(x, n) for row, n, x in indexed.join(F.broadcast(wanted), "row").select("row", "n_terms", "terms").collect()}
-        unused = np.split(sequences.unused[by_row], np.cumsum(list(sizes.values()))[:-1])
-        hits = look_up(indexed, [terms[row] for row in rows[seeds].tolist()], dict(zip(sizes, unused)), weights, most)
-        near = {seed: by_row[np.searchsorted(rows, found, sorter=by_row)].tolist() for seed, found in zip(seeds, hits)}
-        for document, sequence in waiting:
-            sequences.fill(document, sequence, near)
-        for document in new.tolist():
-            if sequences.unused[document]:
-                sequences.fill(document, sequences.begin(document), near)
-        write()
-    sequences.close()
-    write()
+    unused = np.ones(len(tokens), bool)
+    sequence: list[tuple[int, int, int]] = []
+    space, document, start = window, -1, 0
+    while True:
+        if document < 0:  # no neighbour is left: the next document of the shard follows
+            if not unused.any():
+                break
+            document, start = int(np.argmax(unused)), 0
+            unused[document] = False
+        seed, near = document, None
+        while document >= 0:
+            length = min(space, int(tokens[document]) - start)
+            if length:
+                sequence.append((document, start, length))
+                space, start = space - length, start + length
+            if not space:
+                yield sequence
+                sequence, space = [], window
+                if start == tokens[document]:
+                    document = -1
+                break  # the rest of a cut document starts the next sequence, with neighbours of its own
+            if near is None:
+                scores = index.likeness(seed) * unused
+                near = np.argsort(-scores, kind="stable")[: np.count_nonzero(scores > 0)]
+            if not len(near):
+                document = -1
+                break
+            fits = tokens[near[:FITTING]] <= space
+            at = int(np.argmax(fits))  # 0 if none fits
+            document, start = int(near[at]), 0
+            near = np.delete(near, at)
+            unused[document] = False
+    left = window - space
+    while left:
+        size = 1 << left.bit_length() - 1
+        left -= size
+        part = []
+        while size:
+            document, start, length = sequence.pop(0)
+            taken = min(size, length)
+            part.append((document, start, taken))
+            size -= taken
+            if taken < length:
+                sequence.insert(0, (document, start + taken, length - taken))
+        yield part
+
+
+def dealt(documents: DataFrame, end_id: int, tokenizer: str, folder: str | None) -> tuple[DataFrame, DataFrame]:
+    """All documents as ``tokenized`` gives them, and the same with each partition a shard of documents of a kind."""
+    n = documents.count()
+    landmarks = documents.sparkSession.sparkContext.broadcast(learn_landmarks(documents, n, end_id, tokenizer, folder))
+    stored = checkpointed(tokenized(documents, end_id, tokenizer, folder, landmarks))
+    tokens = stored.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    shards = max(n // SHARD, tokens // SHARD_TOKENS) + 1
+    # Copies have one name; their ids spread them over shards where they are too many for one.
+    return stored, stored.repartitionByRange(shards, "name", "tokens", F.xxhash64("doc_id")).sortWithinPartitions("name", "tokens", "doc_id")
 
 
 def pack(documents: DataFrame, window: int = 4096, end_id: int = 2, tokenizer: str = "word_bpe_49k.json",
@@ -404,32 +348,35 @@ def pack(documents: DataFrame, window: int = 4096, end_id: int = 2, tokenizer: s
 
     ``documents`` has doc_id and text; other columns are ignored. A document's
     tokens are its text's ids and ``end_id``; a null or empty text has only the
-    latter. ``tokenizer`` is a file in ``folder``, by default the one that the
-    environment variable TOKENIZER_DIR names where a task runs; it must drop
-    white space, lower-case, and part letters from other characters. Returns for each piece its doc_id, start (tokens
-    of the document before it), length, ids_crc32 (of its ids as little-endian
-    unsigned 32-bit integers), the document's doc_tokens, sequence_id, and
-    offset in the sequence. Sequences are full or have a power of two of tokens.
+    latter. Rows with equal or null ids are documents of their own. ``tokenizer`` is a
+    file in ``folder``, by default the one that the environment variable TOKENIZER_DIR
+    names where a task runs; it must drop white space, lower-case, and part letters
+    from other characters. Returns for each piece its doc_id, start (tokens of the
+    document before it), length, ids_crc32 (of its ids as little-endian unsigned
+    32-bit integers), the document's doc_tokens, sequence_id, and offset in the
+    sequence. Sequences are full or have a power of two of tokens.
     """
-    stored = checkpointed(tokenized(documents, end_id, tokenizer, folder).withColumn("row", F.monotonically_increasing_id()))
-    indexed = checkpointed(with_terms(stored))
-    places = run_folder(documents.sparkSession, "packing")
-    order = stored.select("doc_id", "row", "tokens").toArrow().sort_by([("doc_id", "ascending"), ("row", "ascending")])
-    place(indexed, order, window, places)
+    stored, shards = dealt(documents, end_id, tokenizer, folder)
+    total = stored.agg(F.count("*").alias("n"), F.coalesce(F.avg("tokens"), F.lit(1.0)).alias("mean")).first()
+    weights = term_weights(document_counts(stored), total["n"])
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids: list[int | None] = []
+        texts: list[np.ndarray] = []
         for batch in batches:
-            rows = []
-            for doc_id, tokens, ids, pieces in zip(*(c.to_pylist() for c in batch.columns)):
-                text = unpacked(ids, tokens)
-                for piece in pieces:
-                    start, length = piece["start"], piece["length"]
-                    crc = zlib.crc32(text[start: start + length].astype("<u4").tobytes())
-                    rows.append((doc_id, start, length, crc, tokens, piece["sequence_id"], piece["offset"]))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-
-    pieces = (documents.sparkSession.read.schema(PLACES).parquet(places)
-              .groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces")))
-    return stored.join(small_side(pieces), "row").select("doc_id", "tokens", "ids", "pieces").mapInArrow(summed, PIECES)
+            for doc_id, tokens, packed_ids in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "tokens", "ids"))):
+                ids.append(doc_id)
+                texts.append(unpacked(packed_ids, tokens))
+        if not ids:
+            return
+        rows, number = [], TaskContext.get().partitionId() << 33
+        for number, sequence in enumerate(pack_shard(Index(texts, weights, total["mean"]), np.array([len(x) for x in texts]), window), number):
+            offset = 0
+            for document, start, length in sequence:
+                crc = zlib.crc32(texts[document][start: start + length].astype("<u4").tobytes())
+                rows.append((ids[document], start, length, crc, len(texts[document]), number, offset))
+                offset += length
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                         ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+
+    return shards.select("doc_id", "tokens", "ids").mapInArrow(packed, PIECES)

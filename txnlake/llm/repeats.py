@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of text in a block, about, and for each part of the hashes.
-BLOCK, PART = 24_000_000, 48_000_000
+BLOCK, PART = 8_000_000, 24_000_000
 LAST = np.iinfo(np.int64).max
 
 FOUND = "block long, hashes binary, first binary"
