@@ -1,9 +1,11 @@
 """The text operators on small made-up rows, checked by brute force, by the tokenizers themselves or by hand."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -261,6 +263,28 @@ def test_rare_words_tell_documents_apart(spark):
     assert abs(np.mean([got[i] for i in range(0, 300, 2)]) - np.mean([got[i] for i in range(300, 400, 2)])) < 0.1
 
 
+def test_losses_equal_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK", 3000)
+    monkeypatch.setattr(language_model, "PART", 7000)
+    r = random.Random(16)
+    texts = [" ".join(r.choices([f"w{i}" for i in range(150)], weights=range(150, 0, -1), k=r.randint(1, 60))) for _ in range(300)] + ODD
+    target = set(range(0, 300, 3)) | {301, 303}
+    got = {x.doc_id: x for x in language_model.loss_difference(documents(spark, texts), spark.createDataFrame([(i,) for i in target], "doc_id long")).collect()}
+    words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for t in texts]
+    grams = [[Counter(zip(["<start>", *ws], ws)), Counter(ws), Counter(["<start>", *ws][:len(ws)])] for ws in words]
+    sums = [[sum((grams[i][k] for i in chosen), Counter()) for k in range(3)] for chosen in (target, range(len(texts)))]
+    vocabulary = len(sums[1][1])
+    for i, ws in enumerate(words):
+        sizes = [sum(sums[0][1].values()) - len(ws) * (i in target), sum(sums[1][1].values()) - len(ws)]
+        for counts, size, less, by, found in ((sums[0], sizes[0], i in target, 1, got[i].target_loss), (sums[1], sizes[1], 1, sizes[0] / sizes[1], got[i].corpus_loss)):
+            loss = 0
+            for before, word in zip(["<start>", *ws], ws):
+                pair, alone, first = ((counts[k][x] - less * grams[i][k][x]) * by for k, x in enumerate(((before, word), word, before)))
+                loss -= math.log((pair + 20 * (alone + 0.5) / (size * by + 0.5 * vocabulary)) / (first + 20))
+            assert found is None if not ws else abs(found - loss / len(ws)) < 0.01
+        assert got[i].n_words == len(ws)
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

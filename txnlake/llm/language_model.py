@@ -6,82 +6,52 @@ corpus counts are scaled to the target's size, so that only the kind of text
 differs. The difference of their losses, a token, tells how much a document is
 like the target; what makes every text hard or easy to predict cancels out.
 
-Every word counts for itself, so the models grow with the corpus. They are dealt out
-by a hash of their n-grams. Documents are scored in blocks: a block asks each part of
-the models for the counts of its n-grams. A document's own counts are taken off before
-it is scored, else both models would know its rare words from the document itself.
+Every word counts for itself, so the models grow with the corpus. Documents are dealt
+into blocks. A block sends each of its n-grams once, sorted, to the part of the models
+that holds it, and gets back what other blocks add to its counts. A document's own
+counts are taken off before it is scored, else both models would know its rare words
+from the document itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.common import checkpointed, small_side
+from txnlake.llm.common import checkpointed, packed, small_side, unpacked
 
 #: How many observations the prior of a word weighs beside those after a certain word.
 PRIOR = 20.0
-#: Words in a block of documents, from which on it is closed, and words of the corpus for each part of the models.
-BLOCK, PART = 1 << 20, 1 << 22
+#: Bytes of text in a block of documents, and for each part of the models, about.
+BLOCK, PART = 8_000_000, 16_000_000
 #: What an n-gram's last two bits say: a pair of words, a word, or a word that another follows.
 PAIR, WORD, BEFORE = range(3)
-
-BLOCKS = "block long, doc_ids array<long>, targets binary, sizes binary, words binary, codes binary, n long, in_target long"
-ANSWERS = "block long, part long, vocabulary long, target binary, n binary"
+#: Stands for the word before a text's first one.
+START = 0x9E3779B97F4A7C15
 
 
 class Codes(dict):
     """Numbers the words of a block in order of appearance."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         return number
 
 
-def encoded(documents: DataFrame) -> DataFrame:
-    """Blocks of ``documents`` (doc_id, text, target), their words as numbers into a list of hashes."""
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 33
-        codes, ids, targets, parts, size = Codes(), [], [], [], 0
-
-        def closed() -> pa.RecordBatch:
-            sizes = np.array([len(x) for x in parts])
-            hashes = b"".join(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest() for word in codes)
-            row = (block, ids, np.array(targets, bool).tobytes(), sizes.tobytes(), hashes, np.concatenate(parts).tobytes(),
-                   size, int(sizes[np.array(targets, bool)].sum()))
-            types = (pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)],
-                                              ["block", "doc_ids", "targets", "sizes", "words", "codes", "n", "in_target"])
-
-        for batch in batches:
-            for doc_id, text, target in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "target"))):
-                words = text.lower().split()
-                parts.append(np.fromiter(map(codes.__getitem__, words), np.uint32, len(words)))
-                ids.append(doc_id)
-                targets.append(target)
-                size += len(words)
-                if size >= BLOCK or len(ids) >= BLOCK:
-                    yield closed()
-                    codes, ids, targets, parts, size, block = Codes(), [], [], [], 0, block + 1
-        if ids:
-            yield closed()
-
-    return documents.select("doc_id", "text", "target").mapInArrow(blocks, BLOCKS)
-
-
 class Block:
-    """The n-grams of a block: all pairs, then each word, then each word as the one before, a text's start last."""
-
-    def __init__(self, targets: bytes, sizes: bytes, words: bytes, codes: bytes):
-        self.targets, self.sizes = np.frombuffer(targets, bool), np.frombuffer(sizes, np.int64)
-        self.words = np.frombuffer(codes, np.uint32).astype(np.int64)
-        hashes = np.append(np.frombuffer(words, np.uint64), np.uint64(0x9E3779B97F4A7C15))
+    """The n-grams of some documents (text, target): all pairs, then each word, then each word as the one before, a text's start last."""
+
+    def __init__(self, rows: pa.Table):
+        codes = Codes()
+        texts = [np.fromiter(map(codes.__getitem__, words), np.int64, len(words)) for words in (text.as_py().split() for text in rows["text"])]
+        self.targets, self.sizes = rows["target"].to_numpy(), np.array([len(x) for x in texts], np.int64)
+        self.words = np.concatenate(texts)
+        hashes = np.array([*map(xxhash.xxh64_intdigest, codes), START], np.uint64)
         self.start = len(hashes) - 1
         self.before = np.roll(self.words, 1)
         self.before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = self.start
@@ -94,11 +64,12 @@ class Block:
         kinds = np.repeat(np.array([PAIR, WORD, BEFORE], np.uint64), [len(pairs), self.start, self.start + 1])
         self.keys = np.concatenate([mixed, hashes[:-1], hashes]) & ~np.uint64(3) | kinds
 
-    def dealt(self, parts: int) -> list[np.ndarray]:
-        """Which n-grams each part of the models holds."""
-        part = (self.keys >> np.uint64(24)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
+    def dealt(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-grams in the order of their keys, the parts of the models that hold some of them, and where each begins."""
+        order = np.argsort(self.keys)
+        part = (self.keys[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # grows with the key
+        found, starts = np.unique(part, return_index=True)
+        return order, found.astype(np.int64), starts
 
     def counts(self, only: np.ndarray | None = None) -> np.ndarray:
         """How often each n-gram occurs, in all documents or those that ``only`` tells of."""
@@ -125,39 +96,31 @@ class Block:
             yield np.bincount(self.owner, loss, len(self.sizes)) / np.maximum(1, self.sizes)
 
 
-def read_block(row: dict) -> Block:
-    return Block(row["targets"], row["sizes"], row["words"], row["codes"])
-
-
-def model_counts(blocks: DataFrame, parts: int) -> DataFrame:
-    """For each block and part of the models, how often the block's n-grams there occur in the target and in the corpus."""
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                block = read_block(row)
-                target, n = (x.astype("<u4") for x in (block.counts(block.targets), block.counts()))
-                found = [(row["block"], part, block.keys[at].tobytes(), target[at].tobytes(), n[at].tobytes())
-                         for part, at in enumerate(block.dealt(parts))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), *[pa.binary()] * 3))],
-                                                 ["block", "part", "keys", "target", "n"])
-
-    def answered(asked: pa.Table) -> pa.Table:
-        rows = asked.to_pylist()
-        ends = np.cumsum([len(row["keys"]) // 8 for row in rows])[:-1]
-        keys, at = np.unique(np.frombuffer(b"".join(row["keys"] for row in rows), np.uint64), return_inverse=True)
-        answers = []
+def added_elsewhere(blocks: DataFrame, parts: int) -> DataFrame:
+    """(block, part, target, n): what other blocks add to the counts of a block's n-grams in a part of the models, if anything."""
+    def asked(rows: pa.Table) -> pa.Table:
+        block = Block(rows)
+        order, held_by, starts = block.dealt(parts)
+        columns = [block.keys[order], block.counts(block.targets)[order], block.counts()[order]]
+        pieces = [[packed(np.diff(x, prepend=np.uint64(0)) if i == 0 else x) for x in np.split(column, starts[1:])] if len(order) else []
+                  for i, column in enumerate(columns)]
+        return pa.table([pa.array([rows["block"][0].as_py()] * len(held_by), pa.int64()), pa.array(held_by),
+                         *(pa.array(x, pa.binary()) for x in pieces)], ["block", "part", "keys", "target", "n"])
+
+    def answered(rows: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpacked(x, np.uint64)) for x in rows["keys"].to_pylist()]
+        known, at = np.unique(np.concatenate(keys), return_inverse=True)
+        ends = np.cumsum([len(x) for x in keys])[:-1]
+        found = []
         for name in ("target", "n"):
-            counts = np.bincount(at, np.frombuffer(b"".join(row[name] for row in rows), "<u4"), len(keys))
-            kind = "<u4" if counts.max(initial=0) < 1 << 32 else "<u8"
-            answers.append([x.tobytes() for x in np.split(counts.astype(kind)[at], ends)])
-        vocabulary = int(np.count_nonzero(keys & np.uint64(3) == WORD))
-        return pa.table([asked["block"], asked["part"], pa.array([vocabulary] * len(rows), pa.int64()),
-                         *(pa.array(x, pa.binary()) for x in answers)], ["block", "part", "vocabulary", "target", "n"])
+            own = np.concatenate([unpacked(x, np.int64) for x in rows[name].to_pylist()])
+            more = np.bincount(at, own, len(known)).astype(np.int64)[at] - own
+            found.append([packed(x) if x.any() else None for x in np.split(more, ends)])
+        answers = pa.table([rows["block"], rows["part"], *(pa.array(x, pa.binary()) for x in found)], ["block", "part", "target", "n"])
+        return answers.filter(answers["n"].is_valid())
 
-    return (blocks.select("block", "targets", "sizes", "words", "codes")
-            .mapInArrow(asked, "block long, part long, keys binary, target binary, n binary")
-            .groupBy("part").applyInArrow(answered, ANSWERS))
+    return (blocks.groupBy("block").applyInArrow(asked, "block long, part long, keys binary, target binary, n binary")
+            .groupBy("part").applyInArrow(answered, "block long, part long, target binary, n binary"))
 
 
 def loss_difference(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -172,28 +135,28 @@ def loss_difference(documents: DataFrame, target: DataFrame) -> DataFrame:
     its prior.
     """
     wanted = small_side(checkpointed(target.where("doc_id IS NOT NULL").select("doc_id").distinct().withColumn("target", F.lit(True))))
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, "doc_id", "left")
-    blocks = checkpointed(encoded(texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                                               F.coalesce("target", F.lit(False)).alias("target"))))
-    total = blocks.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("in_target"), F.lit(0)).alias("target")).first()
-    in_all, in_target = total["n"], total["target"]
-    parts = in_all // PART + 1
-
-    def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        read = read_block(row)
-        counts = np.zeros((2, len(read.keys)))
-        dealt, vocabulary = read.dealt(parts), 0
+    texts = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+             .join(wanted, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False))))
+    words = texts.select("target", F.explode(F.split("text", r"[ \t-\r]+")).alias("word")).where("word != ''")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    total = words.agg(F.count("*").alias("n"), F.count_if("target").alias("target"), F.approx_count_distinct("word", 0.01).alias("vocabulary")).first()
+    parts = size // PART + 1
+    blocks = texts.select("doc_id", F.col("text").cast("binary").alias("text"), "target",
+                          F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(size // BLOCK + 1)).alias("block"))
+
+    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(rows)
+        order, held_by, starts = block.dealt(parts)
+        places = dict(zip(held_by.tolist(), np.split(order, starts[1:])))
+        counts = [block.counts(block.targets), block.counts()]
         for answer in answers.to_pylist():
-            at = dealt[answer["part"]]
-            vocabulary += answer["vocabulary"]
-            for line, name in zip(counts, ("target", "n")):
-                line[at] = np.frombuffer(answer[name], "<u4" if len(answer[name]) == 4 * len(at) else "<u8")
-        empty = read.sizes == 0
-        losses = [pa.array(x, pa.float64(), mask=empty) for x in read.losses(*counts, in_target, in_all, vocabulary)]
-        return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(read.sizes), *losses],
-                        ["doc_id", "n_words", "target_loss", "corpus_loss"])
-
-    return (blocks.groupBy("block").cogroup(model_counts(blocks, parts).groupBy("block"))
+            for line, more in zip(counts, (answer["target"], answer["n"])):
+                if more is not None:
+                    line[places[answer["part"]]] += unpacked(more, np.int64)
+        empty = block.sizes == 0
+        losses = [pa.array(x, pa.float64(), mask=empty) for x in block.losses(*counts, total["target"], total["n"], total["vocabulary"])]
+        return pa.table([rows["doc_id"], pa.array(block.sizes), *losses], ["doc_id", "n_words", "target_loss", "corpus_loss"])
+
+    return (blocks.groupBy("block").cogroup(added_elsewhere(blocks, parts).groupBy("block"))
             .applyInArrow(scored, "doc_id long, n_words long, target_loss double, corpus_loss double")
             .withColumn("difference", F.col("target_loss") - F.col("corpus_loss")))

@@ -13,7 +13,6 @@ taken for another. Copies of whole documents need no step of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -22,6 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.llm.common import packed, unpacked
+
 #: The hash of words w0, w1, ... is w0 + w1 * BASE + w2 * BASE**2 ..., modulo 2**64. An odd base has an inverse there.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -53,15 +54,6 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return (sums[size:] - sums[:-size]) * np.cumprod(back)
 
 
-def packed(values: np.ndarray) -> bytes:
-    """64-bit integers with their first bytes together, then their second bytes, and so on; Spark's compression saves equal ones."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked(values: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(values, np.uint8).reshape(8, -1).T).view(kind).ravel()
-
-
 def least(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in order, and the smallest doc_id of each."""
     order = np.argsort(hashes)
