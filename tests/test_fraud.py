@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests.compare import assert_same, duck
@@ -131,3 +133,13 @@ def test_late_rows_do_not_depend_on_bucketing(spark, sf001):
     many = dedupe.late_payments(s, buckets=13)
     assert one.count() == many.count() > 0
     assert one.exceptAll(many).count() == 0
+
+
+def test_features_read_only_the_columns_they_need(spark, sf0001):
+    needed = {"transaction_id", "user_id", "transaction_timestamp", "ingested_at", "amount"}
+    for job, more in ((features.rolling_velocity_job, set()), (features.amount_zscore_job, set()), (features.hour_rarity_job, set()),
+                      (features.cross_source_job, {"source"}), (features.geo_distance_job, {"source", "location_city"}),
+                      (alerts.geo_anomaly_alerts_job, {"source", "location_city"})):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        read = [set(re.findall(r"(\w+)#", scan)) for scan in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)]
+        assert all(columns <= needed | more or "lat" in columns for columns in read) and any(columns >= {"user_id"} for columns in read)

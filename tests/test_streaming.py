@@ -148,3 +148,47 @@ def test_long_running_stream_processes_and_stops(spark, sf001, tmp_path):
         q.stop()
     got = spark.read.parquet(f"{out}/gold").drop("batch_id")
     assert got.count() == alert_jobs.gold_from_messages(spark, sf001).count()
+
+
+def test_velocity_stream_keeps_counts_and_looks_evidence_up(spark, tmp_path):
+    lake, out = tmp_path / "lake", str(tmp_path / "out")
+    t = lambda h, m, s=0: dt.datetime(2025, 7, 1, h, m, s)
+    counted = [("a", t(10, 0, s)) for s in range(6)]
+    found = []
+    # The last payment of "a" comes when its windows are closed: Silver has it, the alerts don't.
+    for i, rows in enumerate([counted[:3], counted[3:], [("z", t(11, 0))], [("a", t(10, 0, 30)), ("z", t(12, 0))]]):
+        batch = _rows(spark, rows).withColumn("transaction_id", F.concat("user_id", F.date_format("transaction_timestamp", "HHmmss")))
+        batch.withColumn("ingested_at", F.lit(t(13, i))).write.mode("append").parquet(str(lake / "payments.parquet"))
+        jobs.run_velocity_alerts(spark, str(lake), out, once=True)
+        found.append(jobs.gold_rows(jobs.decode_alerts(spark.read.parquet(f"{out}/alert_topic"))).collect())
+    assert [len(x) for x in found] == [0, 0, 10, 10]
+    assert {(r.txn_count, tuple(r.transaction_ids)) for r in found[-1]} == {(6, tuple(f"a10000{s}" for s in range(6)))}
+    steps = fraud.crowded_windows(_rows(spark, counted))._jdf.queryExecution().optimizedPlan().toString().splitlines()[:-1]  # all but the table
+    assert not any(name in step for step in steps for name in ("transaction_id", "source", "location_city", "collect_list"))
+
+
+def test_dedupe_stream_reads_only_recent_keys(spark, tmp_path):
+    lake, out = tmp_path / "lake", tmp_path / "out"
+    t = lambda h, m: dt.datetime(2025, 7, 1, h, m)
+    for rows in ([("old", t(6, 0))], [("a", t(9, 50))], [("b", t(10, 5))]):
+        _rows(spark, rows).withColumn("transaction_id", F.col("user_id")).write.mode("append").parquet(str(lake / "payments.parquet"))
+        jobs.run_dedupe_payments(spark, str(lake), str(out), once=True)
+    slices = sorted((out / "_keys").glob("slice=*"), key=lambda p: int(p.name[6:]))
+    assert len(slices) == 3
+    # An unreadable old part does no harm, since it isn't read.
+    for part in slices[0].rglob("*.parquet"):
+        part.write_bytes(b"not a table")
+    for crc in slices[0].rglob(".*.crc"):
+        crc.write_bytes(b"")
+    _rows(spark, [("a", t(9, 50)), ("b", t(10, 5)), ("c", t(10, 6))]).withColumn("transaction_id", F.col("user_id")).write.mode("append").parquet(str(lake / "payments.parquet"))
+    jobs.run_dedupe_payments(spark, str(lake), str(out), once=True)
+    assert sorted(r.transaction_id for r in spark.read.parquet(str(out / "silver")).collect()) == ["a", "b", "c", "old"]
+
+
+def test_large_alert_totals_stay_whole(spark):
+    for number, want in (("12345678901234567890123456.45", "12345678901234567890123456.45"), ("1.005", "1.01"), ("1.00499999999999999999999", "1.00"),
+                         ("-2.5", "-2.50"), ("1E3", "1000.00"), ("123456789012345678901234567", None)):
+        alert = ('{"user_id":"u","alert_type":"velocity","window_start":"2025-07-01T10:00:00Z","window_end":"2025-07-01T10:10:00Z","txn_count":6,'
+                 f'"detected_at":"2025-07-01T10:11:00Z","total_amount":{number}}}')
+        row = jobs.decode_alerts(spark.createDataFrame([(alert,)], "msg_value string")).first()
+        assert row.total_amount == (want and Decimal(want)), number

@@ -53,10 +53,11 @@ def _number_as_total(v: Column, field: str) -> Column:
 
 
 def _round_half_up(text: Column) -> Column:
-    # Text -> exact decimal with room for 18 fraction digits -> cents (Spark rounds half up).
-    wide = text.try_cast("decimal(38,18)")
-    wide = F.coalesce(wide, text.try_cast("double").try_cast("decimal(38,6)"))
-    return wide.try_cast(TOTAL)
+    # The third fraction digit alone decides, so the others can go: that leaves room for every whole digit of a total.
+    exact = F.regexp_replace(text, r"^(-?[0-9]+\.[0-9]{3})[0-9]+$", "$1").try_cast("decimal(38,3)")
+    # Numbers with an exponent.
+    wide = F.coalesce(text.try_cast("decimal(38,18)"), text.try_cast("double").try_cast("decimal(38,6)"))
+    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), exact).otherwise(wide).try_cast(TOTAL)
 
 
 def _list(v: Column, field: str) -> Column:

@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from txnlake.functions.calendar import seconds_between
 
 
-def dedupe_payments(silver_df: DataFrame) -> DataFrame:
+#: What the features and fraud rules read of a payment.
+EVENT_COLUMNS = ["transaction_id", "user_id", "transaction_timestamp", "amount", "source", "location_city"]
+
+
+def dedupe_payments(silver_df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``transaction_id``: the first-ingested copy, then the smallest amount.
 
+    With ``columns`` (``transaction_id`` among them) only those are read, shuffled and
+    returned, beside what picks the copy.
+
     A ``min`` over a struct led by ``(ingested_at, amount)`` picks the survivor whole.
     It is an ordinary aggregate, so every map task first reduces its own copies of
     an id (partial aggregation) before the shuffle: an id resent millions of times
     costs one row per task on the wire, not one giant group.
     """
-    cols = silver_df.columns
+    cols = columns or silver_df.columns
     rest = [c for c in cols if c not in ("transaction_id", "ingested_at", "amount")]
     best = F.min(F.struct(F.col("ingested_at").alias("__i"), F.col("amount").alias("__a"),
                           *[F.col(c) for c in rest])).alias("__best")

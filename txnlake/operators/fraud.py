@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.text import norm_city
-from txnlake.operators.dedupe import dedupe_payments
+from txnlake.operators.dedupe import EVENT_COLUMNS, dedupe_payments
 from txnlake.sources.tables import GOLD_ALERT_COLUMNS, TOTAL
 
 WINDOW_SIZE = "10 minutes"
@@ -66,6 +66,14 @@ def velocity_windows(silver_df: DataFrame, size: str = WINDOW_SIZE,
                     *_evidence(F.col("__ev"))))
 
 
+def near_payments(silver_df: DataFrame, new: DataFrame, size: str = WINDOW_SIZE) -> DataFrame:
+    """The payments of ``silver_df`` that share a velocity window with one of ``new``: same user, less than a window apart by the minute."""
+    reach = F.expr(f"INTERVAL {_minutes(size)} MINUTES")
+    minute = F.date_trunc("minute", "transaction_timestamp")
+    minutes = new.select("user_id", F.explode(F.sequence(minute - reach, minute + reach, F.expr("INTERVAL 1 MINUTE"))).alias("__near")).distinct()
+    return silver_df.withColumn("__near", minute).join(minutes, ["user_id", "__near"], "left_semi").select(*silver_df.columns)
+
+
 def velocity_alerts(silver_df: DataFrame, max_count: int = MAX_TXN_PER_WINDOW,
                     size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE,
                     clock: Column | None = None) -> DataFrame:
@@ -112,14 +120,32 @@ def _minutes(duration: str) -> int:
     return int(n) * factor
 
 
-def velocity_alerts_from_windows(windows: DataFrame, max_count: int = MAX_TXN_PER_WINDOW,
-                                 clock: Column | None = None) -> DataFrame:
-    """Turn ``velocity_windows`` rows into Gold alerts (the streaming form, one pass)."""
-    return (windows.where(F.col("txn_count") > max_count)
-            .select("user_id", "window_start", "window_end",
-                    F.col("txn_count").cast("int").alias("txn_count"), "total_amount",
-                    "transaction_ids", "sources", "cities",
-                    F.lit("velocity").alias("alert_type"), _clock(clock).alias("detected_at")))
+def crowded_windows(payments: DataFrame, max_count: int = MAX_TXN_PER_WINDOW, size: str = WINDOW_SIZE,
+                    slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Windows with more than ``max_count`` payments, with their count and total alone: what a stream keeps is two numbers a window."""
+    return (payments.select("user_id", "amount", F.window("transaction_timestamp", size, slide).alias("w")).groupBy("user_id", "w")
+            .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast(TOTAL).alias("total_amount"))
+            .where(F.col("txn_count") > max_count)
+            .select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "txn_count", "total_amount"))
+
+
+def with_evidence(windows: DataFrame, silver_df: DataFrame, clock: Column | None = None) -> DataFrame:
+    """``crowded_windows`` as Gold alerts, their payments looked up in Silver.
+
+    A window's payments are the first ``txn_count`` to arrive: a stream counts what
+    arrives until the window closes, and Silver also has what came too late.
+    """
+    minutes = F.sequence(F.date_trunc("minute", "window_start"), F.date_trunc("minute", F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")),
+                         F.expr("INTERVAL 1 MINUTE"))
+    payments = silver_df.select("user_id", F.date_trunc("minute", "transaction_timestamp").alias("__minute"), "ingested_at",
+                                _evidence_item().alias("__item"))
+    keys = ["user_id", "window_start", "window_end"]
+    found = (windows.withColumn("__minute", F.explode(minutes)).join(payments, ["user_id", "__minute"])
+             .where("__item.transaction_timestamp >= window_start AND __item.transaction_timestamp < window_end")
+             .groupBy(*keys, "txn_count", "total_amount").agg(F.array_sort(F.collect_list(F.struct("ingested_at", "__item"))).alias("__arrived")))
+    counted = F.transform(F.slice("__arrived", 1, F.col("txn_count").cast("int")), lambda x: x["__item"])
+    return found.select(*keys, F.col("txn_count").cast("int").alias("txn_count"), "total_amount", *_evidence(counted),
+                        F.lit("velocity").alias("alert_type"), _clock(clock).alias("detected_at"))
 
 
 def high_amount_alerts(silver_df: DataFrame, limit=HIGH_AMOUNT_LIMIT,
@@ -156,7 +182,9 @@ def geo_anomaly_alerts(silver_df: DataFrame, cities: DataFrame, kmh: float = MAX
     faster than ``kmh``, or any distance at a zero time gap."""
     from txnlake.operators.features import previous_payment
 
-    pairs = previous_payment(dedupe_payments(silver_df), cities, bucket_seconds)
+    # A table without arrival times is deduplicated already.
+    payments = dedupe_payments(silver_df, EVENT_COLUMNS) if "ingested_at" in silver_df.columns else silver_df
+    pairs = previous_payment(payments, cities, bucket_seconds)
     gap_h = F.col("gap_seconds") / F.lit(3600.0)
     d = F.col("distance_km")
     fire = (d > 0) & ((F.col("gap_seconds") == 0) | (F.try_divide(d, gap_h) > F.lit(kmh)))

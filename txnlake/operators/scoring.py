@@ -26,13 +26,14 @@ FEATURES = ["f_log_amount", "f_count_600s", "f_log_sum_600s", "f_zscore", "f_zsc
 
 def feature_columns(features: DataFrame) -> DataFrame:
     """Numeric model inputs from the fraud feature table (nulls become 0 plus a flag)."""
+    signed_log = lambda c: F.signum(c) * F.log1p(F.abs(F.col(c)))  # orders every deviation, however large
     log1p = lambda c: F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0)))
     return features.select(
         "*",
         log1p("amount").alias("f_log_amount"),
         F.col("txn_count_600s").cast("double").alias("f_count_600s"),
         log1p("amount_sum_600s").alias("f_log_sum_600s"),
-        F.coalesce(F.greatest(F.least("amount_zscore", F.lit(50.0)), F.lit(-50.0)), F.lit(0.0)).alias("f_zscore"),
+        F.coalesce(signed_log("amount_zscore"), F.lit(0.0)).alias("f_zscore"),
         F.col("amount_zscore").isNull().cast("double").alias("f_zscore_missing"),
         F.coalesce(log1p("speed_kmh"), F.lit(0.0)).alias("f_log_speed"),
         F.col("speed_kmh").isNull().cast("double").alias("f_speed_missing"),
