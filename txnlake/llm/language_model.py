@@ -28,7 +28,7 @@ from txnlake.llm.common import checkpointed, packed, small_side, unpacked
 #: How many observations the prior of a word weighs beside those after a certain word.
 PRIOR = 20.0
 #: Bytes of text in a block of documents, and for each part of the models, about.
-BLOCK, PART = 8_000_000, 16_000_000
+BLOCK, PART = 4_000_000, 8_000_000
 #: What an n-gram's last two bits say: a pair of words, a word, or a word that another follows.
 PAIR, WORD, BEFORE = range(3)
 #: Stands for the word before a text's first one.

@@ -27,7 +27,7 @@ from txnlake.llm.common import packed, unpacked
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of text in a block, about, and for each part of the hashes.
-BLOCK, PART = 8_000_000, 24_000_000
+BLOCK, PART = 6_000_000, 12_000_000
 LAST = np.iinfo(np.int64).max
 
 FOUND = "block long, hashes binary, first binary"
