@@ -229,7 +229,17 @@ def test_pages_without_an_article_keep_their_text_beside_pages_with_one(spark, u
     pages = [(i, url, PAGE.format(tag="div" if i % 2 else "article", n=i).replace("</h1>", "</h1><h2>Printed on paper</h2>")) for i in range(12)]
     got = {r.page_id: r for r in extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     for i in range(12):
-        assert got[i].text == f"Title {i}\nFirst & bold text {i} goes on\nSecond {i} <tag>\nItem {i}\nOther {i}"
+        assert got[i].text == f"Title {i}\nPrinted on paper\nFirst & bold text {i} goes on\nSecond {i} <tag>\nItem {i}\nOther {i}"
+
+
+@pytest.mark.parametrize("around", ['<div class="page-widget-text">{}</div>', "<form action=/ method=post>{}</form>", "<div>" * 5000 + "{}"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_text_is_kept_in_whatever_stands_around_it(spark, around, tag):
+    long = "word " * 60
+    pages = [(i, "http://a.org/", "<body><nav>Home</nav>" + around.format(f"<{tag}><h1>Title {i}</h1><p>{long}{i}</p><p class=ad-hoc>Ad hoc {i}</p><h2>References</h2>"
+              f"<p>Book {i}</p><div class=ad>Buy this</div><section class=comments><article>Nice {i}</article></section></{tag}>")) for i in range(6)]
+    got = {r.page_id: r.text for r in extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\n{long}{i}\nAd hoc {i}\nReferences\nBook {i}" for i in range(6)}
 
 
 def test_quality_is_learnt_from_labels(spark):

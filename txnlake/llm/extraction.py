@@ -43,13 +43,19 @@ VOID = frozenset("area base col embed hr img input link meta param source track
 ENDS = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"), "td": ("td", "th", "p"),
         "th": ("td", "th", "p"), "option": ("option",)}
 #: Elements, roles and words in class or id that mark what isn't the page's own text.
-ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
+ASIDE_TAGS = frozenset("nav footer aside button dialog menu".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar".split())
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo promotion menu nav navbar navigation breadcrumb "
                         "breadcrumbs sidebar footer masthead cookie cookies consent notice gdpr popup modal newsletter subscribe "
                         "share sharing social related recommended comment comments reply replies disqus widget pagination "
                         "pager login signup search toolbar".split())
+#: Of these words, those that whole pages can stand in too. Like a form, such an element is only beside the main text if it isn't around it.
+WRAPPER_WORDS = frozenset("ad ads notice promo promotion modal popup share sharing social widget toolbar search login signup subscribe menu".split())
+#: Elements that are text themselves; their class tells how they look.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre td th dd dt".split())
 MAIN = ("article", "main")
+#: Elements within each other that a path names; of those further in, the last of each kind of mark.
+DEEPEST = 100
 #: Pages of a host, each with texts of its own, from which on a text that they all share counts as the template's.
 SHARED_BY = 3
 
@@ -129,10 +135,11 @@ def element_key(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name in wrappers (its tag, and class or id without digits), and whether it is beside the main text."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     named = f"{found.get('class', '')} {found.get('id', '')}".lower()
-    aside = (tag in ASIDE_TAGS or "hidden" in found or found.get("role", "").lower() in ASIDE_ROLES
-             or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named)) and tag not in ("html", "body", *MAIN[1:]))
-    mark = "!" if aside else "*" if tag in MAIN or found.get("role", "").lower() == "main" else ""
-    return f"{mark}{tag}.{re.sub(r'[^a-z]+', '-', named).strip('-')}", aside
+    words = ASIDE_WORDS.intersection(re.split(r"[^a-z]+", named)) if tag not in ("html", "body", *MAIN[1:]) else frozenset()
+    aside = tag in ASIDE_TAGS or "hidden" in found or found.get("role", "").lower() in ASIDE_ROLES or not words <= WRAPPER_WORDS
+    perhaps = tag == "form" or bool(words) and tag not in TEXT_TAGS
+    mark = "!" if aside else "?" if perhaps else "*" if tag in MAIN or found.get("role", "").lower() == "main" else ""
+    return f"{mark}{tag}.{re.sub(r'[^a-z]+', '-', named).strip('-')}", aside or perhaps
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
@@ -145,7 +152,12 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield tuple(key for _, key in path), text, linked
+            deeper: dict[str, str] = {}
+            for _, key in path[DEEPEST:]:
+                if key[0] in "!?*":
+                    deeper.pop(key[0], None)
+                    deeper[key[0]] = key
+            yield (*(key for _, key in path[:DEEPEST]), *deeper.values()), text, linked
         parts.clear()
         linked = 0
 
@@ -209,16 +221,30 @@ def page_wrapper(page: str) -> Node:
 
 def in_main(path: tuple[str, ...]) -> bool:
     """Whether a path lies in an article or main element, and in nothing beside the main text."""
-    return any(key.startswith("*") for key in path) and not any(key.startswith("!") for key in path)
+    start = next((i for i, key in enumerate(path) if key.startswith("*")), None)
+    return start is not None and not any(key[0] == "!" or key[0] == "?" and i > start for i, key in enumerate(path))
 
 
-def text_slots(node: Node, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], Node]]:
-    """(path, element) of each element with text of its own, without those beside the main text."""
+def own_chars(node: Node) -> int:
+    """The length of an element's text outside links, less that within links."""
+    return node.chars - 2 * node.linked + sum(own_chars(item) for item in node.items if not item.key.startswith("!"))
+
+
+def text_slots(node: Node, path: tuple[str, ...] = (), least: float | None = None) -> Iterator[tuple[tuple[str, ...], Node]]:
+    """(path, element) of each element with text of its own, without those beside the main text.
+
+    An element that is perhaps beside it counts if it holds an article or main element, or half of the page's text.
+    """
+    least = own_chars(node) / 2 if least is None else least
     if node.chars:
         yield path, node
     for item in node.items:
-        if not item.key.startswith("!"):
-            yield from text_slots(item, path if item.key == "()" else (*path, item.key))
+        if item.key.startswith("!"):
+            continue
+        slots = text_slots(item, path if item.key == "()" else (*path, item.key), least)
+        if item.key.startswith("?") and not 0 < least <= own_chars(item):
+            slots = ((found, slot) for found, slot in slots if in_main(found))
+        yield from slots
 
 
 def decisions(wrapper: Node, pages: int) -> dict[str, list[str]]:
@@ -228,11 +254,13 @@ def decisions(wrapper: Node, pages: int) -> dict[str, list[str]]:
     main = [(path, node) for path, node in slots if in_main(path)]
     slots = main or slots
     varied = pages >= SHARED_BY and any(node.text is None for _, node in slots)
+    # Where a text differs, what stands beside it belongs to it.
+    lively = {path[:-1] for path, node in slots if node.text is None}
     for path, node in slots:
         if not main and (2 * node.linked > node.chars or any(key.startswith("header.") for key in path)):
             continue
         constant = found.setdefault("/".join(path), [])
-        if varied and node.text is not None and not node.optional:
+        if varied and not main and path[:-1] not in lively and node.text is not None and not node.optional:
             constant.append(node.text)
     return found
 
