@@ -71,6 +71,38 @@ def test_shared_lines_go_but_for_their_first_copy(spark):
     assert [got[12 + i].text for i in range(len(ODD))] == ODD
 
 
+@pytest.mark.parametrize("min_sites", [3, 40])
+def test_line_removal_equals_exact_counts(spark, min_sites):
+    r = random.Random(31)
+    lines = [f"Line {i}" for i in range(60)] + ["", "  "]
+    # Line i is on about i + 1 sites, so that many lie near either threshold.
+    rows = [(i, "\n".join(x for n, x in enumerate(lines) if r.random() < (n + 1) / 60), f"s{i % 57}") for i in range(57)]
+    rows += [(1, "own a\nLine 59", "s1"), (1, "own b\nLine 59", "s2"), (None, "Line 59\nown c", "s3"), (None, None, None)]
+    sites, first, found = {}, {}, []
+    order = sorted(rows, key=lambda x: (x[0] is not None, x[0] or 0))
+    for n, (_, text, site) in enumerate(order):
+        for line in (text or "").split("\n"):
+            sites.setdefault(line.strip().lower(), set()).add(site)
+            first.setdefault(line.strip().lower(), n)
+    for n, (doc_id, text, _) in enumerate(order):
+        kept = [x for x in (text or "").split("\n") if not x.strip() or len(sites[x.strip().lower()]) < min_sites or first[x.strip().lower()] == n]
+        found.append((doc_id, text and "\n".join(kept)))
+    df = spark.createDataFrame([(*x, 1) for x in rows], "doc_id long, text string, source string, version int")
+    got = [(x.doc_id, x.text) for x in line_dedup.remove_shared_lines(df, min_sites=min_sites).collect()]
+    # Of the texts with id 1, which one counts as first is open; its own lines are never lost.
+    plain = lambda pairs: sorted(((i, t) for i, t in pairs if i != 1), key=str)
+    assert plain(got) == plain(found) and all(any(f"own {x}" in (t or "") for _, t in got) for x in "abc")
+
+
+def test_rows_without_ids_do_no_harm(spark):
+    texts = [(None, "some text here"), (3, "some text here"), (None, "another text"), (None, None)]
+    groups = simhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((str(x.doc_id), str(x.component_id)) for x in groups) == [("3", "3"), ("None", "3"), ("None", "None"), ("None", "None")]
+    assert simhash.keep_first(spark.createDataFrame(texts, "doc_id long, text string")).count() == 4
+    vectors = spark.createDataFrame([(None, [1.0]), (0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
+    assert [tuple(x) for x in vector_search.largest_products(vectors, 10).collect()] == [(0, 1, 1, 256 * 512)]
+
+
 def test_leaks_equal_exact_containment(spark):
     items = sentences(6, seed=5, words=30)
     filler = sentences(8, seed=6, words=300)

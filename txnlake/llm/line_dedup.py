@@ -28,18 +28,21 @@ def line_key(line: Column) -> Column:
 
 
 def document_lines(documents: DataFrame, site: str) -> DataFrame:
-    """(doc_id, site, position, key) of each line that isn't blank; a null site counts as a site of its own."""
-    return (documents.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+    """(doc_id, version, site, position, key) of each line that isn't blank; version tells texts of the same doc_id apart.
+
+    A null site counts as a site of its own.
+    """
+    return (documents.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                              F.posexplode(F.split("text", "\n")).alias("position", "line"))
-            .select("doc_id", "site", "position", line_key(F.col("line")).alias("key"))
+            .select("doc_id", "version", "site", "position", line_key(F.col("line")).alias("key"))
             .where("key IS NOT NULL"))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """(key, first) of the lines on at least ``min_sites`` sites; first: doc_id and position of the copy that stays."""
+    """(key, first) of the lines on at least ``min_sites`` sites; first: doc_id, version and position of the copy that stays."""
     spread = checkpointed(
         lines.groupBy("key").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"),
-                                 F.min(F.struct("doc_id", "position")).alias("first"))
+                                 F.min(F.struct("doc_id", "version", "position")).alias("first"))
         .select("key", "first", F.hll_sketch_estimate("sites").alias("estimate"))
         .where(F.col("estimate") >= min_sites * (1 - SKETCH_MARGIN)))
     unsure = spread.where(F.col("estimate") <= min_sites * (1 + SKETCH_MARGIN))
@@ -56,15 +59,17 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = 5, site: str = "s
     for each document with all its columns, text being the lines that are left,
     and a last column ``lines_removed``. Texts without such lines, null ones
     included, stay as they are; a text of nothing else becomes empty. Blank
-    lines are never removed. If ``documents`` has a column ``lines_removed``,
+    lines are never removed. Rows with the same doc_id but other texts are documents of
+    their own; wholly repeated rows are treated alike. A null doc_id comes before all others. If ``documents`` has a column ``lines_removed``,
     the new one gets underscores in front.
     """
     lines = checkpointed(document_lines(documents, site))
     removed = (lines.join(small_side(shared_lines(lines, min_sites)), "key")
-               .where(F.struct("doc_id", "position") != F.col("first"))
-               .groupBy("doc_id").agg(F.collect_set("position").alias("removed")))
-    name, gone, split = (free_name(documents, c) for c in ("lines_removed", "removed", "split_lines"))
-    marked = (documents.join(removed.withColumnRenamed("removed", gone), "doc_id", "left")
+               .where(~F.struct("doc_id", "version", "position").eqNullSafe(F.col("first")))
+               .groupBy("doc_id", "version").agg(F.collect_set("position").alias("removed")))
+    name, gone, split, owner, version = (free_name(documents, c) for c in ("lines_removed", "removed", "split_lines", "owner", "version"))
+    removed = removed.select(F.col("doc_id").alias(owner), F.col("version").alias(version), F.col("removed").alias(gone))
+    marked = (documents.join(removed, F.col("doc_id").eqNullSafe(F.col(owner)) & (F.xxhash64("text") == F.col(version)), "left")
               .withColumn(split, F.when(F.col(gone).isNotNull(), F.split("text", "\n"))))
     left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), gone)
     kept = F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n")

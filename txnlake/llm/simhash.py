@@ -149,12 +149,13 @@ def near_duplicates(documents: DataFrame, size: int = 4, most_bits: int = MOST_B
     ignored. ``size``: words in a shingle. Returns doc_id, fingerprint (16
     hexadecimal digits) and component_id (the group's smallest doc_id) for each
     document. Null, empty and blank texts have fingerprint 0 and are linked like
-    any other.
+    any other. A row without doc_id links nothing; it gets the component of the documents
+    with its fingerprint, or null.
     """
     if most_bits > MOST_BITS:
         raise ValueError(f"the search keys find pairs of up to {MOST_BITS} differing bits")
     prints = checkpointed(fingerprints(documents, size))
-    distinct = checkpointed(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")))
+    distinct = checkpointed(prints.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("doc_id")))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +170,7 @@ def near_duplicates(documents: DataFrame, size: int = 4, most_bits: int = MOST_B
     groups = connected_components(links)
     named = checkpointed(distinct.join(groups, distinct["doc_id"] == groups["node"], "left")
                          .select("bits", F.coalesce("component", "doc_id").alias("component_id")))
-    return prints.join(named, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
+    return prints.join(named, "bits", "left").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
                                              "component_id")
 
 

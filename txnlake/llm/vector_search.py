@@ -30,7 +30,7 @@ LONG = np.iinfo(np.int64)
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
     """(vec_id, dims, norm, vector) with floor(scale * x) of each component x, as packed doubles.
 
-    Rows with a null or non-finite component, a null vector or an empty one are left out.
+    Rows with a null id, a null or non-finite component, a null vector or an empty one are left out.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,7 +45,7 @@ def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.float64(), pa.binary()))],
                                              ["vec_id", "dims", "norm", "vector"])
 
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id IS NOT NULL")
     return rows.mapInArrow(packed, "vec_id long, dims int, norm double, vector binary")
 
 
@@ -127,7 +127,7 @@ def largest_products(vectors: DataFrame, every: int, k: int = 5, scale: int = 25
     ``every``; each is compared with all other rows of as many components.
     Returns query_id, rank (from 1), vec_id and score, fewer than ``k`` rows where
     there are fewer candidates, ties by smaller vec_id. Vectors that are null,
-    empty, or hold a null or non-finite component take no part.
+    empty, without id, or hold a null or non-finite component take no part.
     """
     whole = checkpointed(whole_vectors(vectors, scale))
     buckets = max(1, -(-whole.count() // BUCKET_ROWS))
