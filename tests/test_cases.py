@@ -86,3 +86,25 @@ def test_chained_streams_land_alerts_once(spark, sf001, tmp_path):
     want = fraud.velocity_alerts(silver).where(f"window_end <= '{end}'").drop("detected_at")
     assert first == again.count() == want.count() > 0
     assert again.drop("detected_at").exceptAll(want).count() == 0
+
+
+def test_recurring_payments_are_runs_of_months(spark):
+    rows = [payment(f"p{i}", dt.datetime(2025 + (10 + i) // 12, (10 + i) % 12 + 1, 5, tzinfo=dt.timezone.utc), 10 + i, gopay_merchant_id="gym")
+            for i in (0, 1, 2, 4, 5)]  # November to January, then March and April
+    rows += [payment("p0", at(30, month=12), 99, gopay_merchant_id="gym"), payment("x", at(1), gopay_merchant_id="")]  # a resent copy, and no merchant
+    rows += [payment(f"o{i}", at(9, month=i), source="ovo", ovo_merchant_name="gym") for i in (1, 2, 3)]
+    got = {(r.source, r.month_count, r.payment_count, r.total_amount, r.monthly_amount, r.ongoing) for r in statements.recurring_payments(payments(spark, rows)).collect()}
+    assert got == {("gopay", 3, 3, Decimal("33.00"), 11.0, False), ("ovo", 3, 3, Decimal("30.00"), 10.0, False)}
+    again = statements.recurring_payments(payments(spark, rows), months=2).where("first_month > '2026-02-01'").collect()
+    assert [(r.month_count, r.ongoing) for r in again] == [(2, True)]
+
+
+def test_purchase_points_count_alerts_after_the_first_visit(spark):
+    rows = [payment(f"{user}{i}", at(day), user=user, source="bca", bca_terminal_id=point)
+            for i, (user, day, point) in enumerate([("a", 1, "t1"), ("a", 9, "t1"), ("b", 2, "t1"), ("c", 3, "t1"), ("a", 20, "t2"), ("d", 1, "t2"), ("d", 2, "")])]
+    found = alert(spark, [("a", at(5), at(5), ["x"], "velocity"), ("a", at(5, 3), at(5, 3), ["x"], "velocity"),  # after t1, before t2
+                          ("b", at(2), at(2), ["x"], "velocity"),  # at the very moment of the visit
+                          ("c", at(2), at(2), ["x"], "velocity"), ("c", at(2, month=4), at(2, month=4), ["x"], "velocity"),  # 30 days after it
+                          ("d", at(1, month=4), at(1, month=4), ["x"], "velocity")])  # 31 days after it
+    got = {r.point: tuple(r)[2:] for r in cases.common_purchase_points(found, payments(spark, rows)).collect()}
+    assert got == {"t1": (3, 2, 2 / 3, (2 / 3) / (2 / 5)), "t2": (2, 0, 0.0, 0.0)}

@@ -75,6 +75,8 @@ JOBS = {
     "fraud_cases": alerts.fraud_cases_job,
     "merchant_fraud_exposure": alerts.merchant_fraud_exposure_job,
     "missed_velocity_alerts": alerts.missed_velocity_alerts_job,
+    "common_purchase_points": alerts.common_purchase_points_job,
+    "recurring_payments": statements.recurring_payments_job,
     "user_monthly_statement": statements.user_monthly_statement_job,
     "cashflow_restatements": statements.cashflow_restatements_job,
     "messages_to_gold_stream": streams.messages_to_gold_stream_job,

@@ -76,6 +76,33 @@ def merchant_exposure(alerts: DataFrame, payments: DataFrame) -> DataFrame:
             .withColumn("flagged_share", F.col("flagged_count") / F.col("payment_count")))
 
 
+def common_purchase_points(alerts: DataFrame, payments: DataFrame, days: int = 30) -> DataFrame:
+    """Per merchant or cash machine: its users, and how many had a fraud alert within ``days`` after they first paid there.
+
+    ``lift`` compares that share with the one of all points of the source; a high one
+    hints at the place where cards or accounts were stolen. A user's alerts are first
+    reduced to the first and last of each day, so that a busy user's don't multiply.
+    """
+    point = F.when(F.col("source") == "bca", F.when(F.col("bca_terminal_id") != "", F.col("bca_terminal_id"))).otherwise(merchant_name())
+    kept = dedupe_payments(payments.select("transaction_id", "ingested_at", "amount", "user_id", "source", "transaction_timestamp",
+                                           "bca_terminal_id", "gopay_merchant_id", "ovo_merchant_name", "merchant_name"))
+    visits = (kept.withColumn("point", point).where("point IS NOT NULL").groupBy("source", "point", "user_id")
+              .agg(F.min("transaction_timestamp").alias("since")).withColumn("until", F.col("since") + F.expr(f"INTERVAL {days} DAYS")))
+    daily = (alerts.groupBy("user_id", F.to_date("window_start").alias("day"))
+             .agg(F.min("window_start").alias("first_alert"), F.max("window_start").alias("last_alert")))
+    # On a day between, any alert counts; on the outer days the last or the first one decides.
+    later = (visits.join(daily, "user_id").where((F.col("last_alert") > F.col("since")) & (F.col("first_alert") <= F.col("until")))
+             .where((F.col("first_alert") > F.col("since")) | (F.col("last_alert") <= F.col("until")))
+             .select("source", "point", "user_id").distinct().groupBy("source", "point").agg(F.count(F.lit(1)).alias("later")))
+    points = (visits.groupBy("source", "point").agg(F.count(F.lit(1)).alias("user_count")).join(later, ["source", "point"], "left")
+              .withColumn("later_alert_count", F.coalesce("later", F.lit(0).cast("long")))
+              .withColumn("later_alert_share", F.col("later_alert_count") / F.col("user_count")))
+    shares = points.groupBy("source").agg((F.sum("later_alert_count") / F.sum("user_count")).alias("share"))
+    return (points.join(shares, "source")
+            .select("source", "point", "user_count", "later_alert_count", "later_alert_share",
+                    F.try_divide("later_alert_share", "share").alias("lift")))
+
+
 def missed_velocity_alerts(payments: DataFrame, delay_seconds: int = 900,
                            max_count: int = fraud.MAX_TXN_PER_WINDOW) -> DataFrame:
     """Velocity alerts that a stream misses since too many of their payments arrive behind its watermark.

@@ -74,6 +74,10 @@ def merchant_fraud_exposure_job(spark: SparkSession, root: str) -> DataFrame:
     return cases.merchant_exposure(detected_alerts(spark, root), silver(spark, root))
 
 
+def common_purchase_points_job(spark: SparkSession, root: str) -> DataFrame:
+    return cases.common_purchase_points(detected_alerts(spark, root), silver(spark, root))
+
+
 def missed_velocity_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
     return cases.missed_velocity_alerts(silver(spark, root))

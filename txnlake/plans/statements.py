@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.calendar import month_start
+from txnlake.operators.cases import merchant_name
 from txnlake.operators.dedupe import dedupe_payments
 from txnlake.plans.models import source_category
 from txnlake.session import pin_utc
@@ -61,6 +62,34 @@ def cashflow_restatements(payments: DataFrame) -> DataFrame:
                  F.count(F.when(~F.col("seen") & ~F.col("resent"), 1)).alias("late_count")))
 
 
+def recurring_payments(payments: DataFrame, months: int = 3) -> DataFrame:
+    """Users' regular expenses: each longest run of at least ``months`` calendar months in a row in which a user paid a merchant.
+
+    Resent payments count once. A run is ongoing if it reaches the latest month of the table.
+    """
+    month = month_start(F.col("transaction_timestamp"))
+    kept = dedupe_payments(payments.select("transaction_id", "ingested_at", "amount", "user_id", "source", "transaction_timestamp",
+                                           "gopay_merchant_id", "ovo_merchant_name", "merchant_name"))
+    whom = ["user_id", "source", "merchant"]
+    paid = (kept.withColumn("merchant", merchant_name()).where("merchant IS NOT NULL").groupBy(*whom, month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    # Within a run, the month's number and its place among the months with payments grow alike.
+    number = F.year("month") * 12 + F.month("month")
+    runs = paid.withColumn("run", number - F.row_number().over(Window.partitionBy(*whom).orderBy("month")))  # at most one row a month
+    return (runs.groupBy(*whom, "run")
+            .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("month_count"),
+                 F.sum("n").alias("payment_count"), F.sum("amount").cast(TOTAL).alias("total_amount"))
+            .where(F.col("month_count") >= months).crossJoin(F.broadcast(payments.agg(F.max(month).alias("latest"))))
+            .select(*whom, "first_month", "last_month", "month_count", "payment_count", "total_amount",
+                    (F.col("total_amount").cast("double") / F.col("month_count")).alias("monthly_amount"),
+                    (F.col("last_month") == F.col("latest")).alias("ongoing")))
+
+
+def recurring_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    pin_utc(spark)
+    return recurring_payments(silver(spark, root))
+
+
 def user_monthly_statement_job(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
     return user_monthly_statement(silver(spark, root))
