@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +48,10 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """64-bit integers with their first bytes together, then their second bytes, and so on; Spark's compression saves equal ones."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit integers, compressed with their first bytes together, then their second bytes, and so on; their size comes first."""
+    return len(values).to_bytes(8, "little") + pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpacked(values: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(values, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    whole = pa.decompress(memoryview(values)[8:], 8 * int.from_bytes(values[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(whole, np.uint8).reshape(8, -1).T).view(kind).ravel()
