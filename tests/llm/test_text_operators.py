@@ -286,6 +286,43 @@ def test_quality_is_learnt_from_labels(spark):
     assert all(r.accepted and r.score is None for r in quality.score_quality(documents(spark, ODD), labels.limit(0)).collect())
 
 
+def test_views_learn_from_each_other(spark):
+    r = random.Random(21)
+    common, marks = [4 * a + b for a in "abcde" for b in "vwxyz"], [b + 4 * a for a in "fghijklmno" for b in "vw"]
+    rows = []
+    for i in range(1500):
+        poor = i % 3 == 0
+        # Poor documents come from a source of their own and have two of many marks, each rare among the labelled ones.
+        words = r.choices(common, k=30) + (r.sample(marks, 2) if poor else [])
+        rows.append((i, " ".join(words), "en", "dump" if poor else f"s{i % 4}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 3 > 0) for i in range(240)], "doc_id long, good boolean")
+
+    def apart(rounds):
+        """How often a good document's text scores higher than a poor one's, among documents without a label."""
+        got = {x.doc_id: x.text_score for x in quality.score_quality(docs, labels, rounds=rounds).collect()}
+        good, poor = (np.array([got[i] for i in range(240, 1500) if (i % 3 > 0) == kind]) for kind in (True, False))
+        return np.mean(good[:, None] > poor) + np.mean(good[:, None] == poor) / 2
+
+    assert 1 - apart(2) < (1 - apart(0)) / 4
+
+
+def test_lessons_bound_the_loss_of_all_documents():
+    r = np.random.default_rng(3)
+    sets = [np.sort(r.choice(12, r.integers(0, 8), False)).astype("<u4").tobytes() for _ in range(200)]
+    rows, verdicts = quality.Rows.of(sets), r.integers(-1, 2, 200)
+    loss = lambda w: np.sum(np.where(verdicts != 0, np.log1p(np.exp(-verdicts * rows.scores(w))), 0))
+    start = r.normal(size=13)
+    parts = [quality.Rows.of(sets[a:b]) for a, b in ((0, 70), (70, 200))]
+    taught = sum(quality.lessons(p, p.scores(start), v, 12) for p, v in zip(parts, (verdicts[:70], verdicts[70:]))).sum(0)
+    assert taught[0, -1] == np.count_nonzero(verdicts)
+    for size in (1e-4, 0.1, 1, 5):
+        step = size * r.normal(size=13)
+        bound = loss(start) + taught[1] @ step + taught[2] @ step ** 2 / 2
+        assert loss(start + step) <= bound + 1e-9
+        assert size > 1e-4 or abs(loss(start + step) - bound) < 1e-4
+
+
 def test_documents_like_the_target_lose_less(spark):
     a, b = sentences(40, seed=11), sentences(40, seed=12)
     texts = [" ".join(random.Random(i).sample((a if i % 2 else b), 3)) for i in range(60)] + ODD

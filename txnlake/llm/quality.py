@@ -2,10 +2,9 @@
 
 One classifier sees a document's words and signs, the other what surrounds them:
 source, language, length and layout. In each round both are fitted, then each
-passes the documents of an unlabelled pool that it is sure about to the other
-one, as examples. How sure it must be follows from labelled documents held out of
-the training. These also calibrate both classifiers and their combination, which
-scores all documents.
+passes the unlabelled documents of the whole corpus that it is sure about to the
+other one, as examples. Labelled documents held out of the training calibrate how
+sure each classifier is, and their combination, which scores all documents.
 """
 
 from __future__ import annotations
@@ -25,10 +24,10 @@ from txnlake.llm.common import checkpointed
 SIGNS = re.compile(r"[^\W\d_]+|[^\w\s]+")
 #: Letters of a word's beginning that count as a feature of its own, which inflected forms and compounds share.
 STEM = 4
-#: Pseudo-labels of a class are passed on from the score at which this share of held-out documents belongs to it.
-SURE = 0.995
-#: Fewer held-out documents than this say nothing about such a share.
-LEAST_HELD = 300
+#: A classifier passes on the documents whose calibrated probability of being good, or bad, is at least this.
+SURE = 0.98
+#: Features of fewer labelled documents than this can't stand out from chance.
+LEAST_SEEN = 5
 #: Weight of a pseudo-labelled document beside a labelled one.
 PSEUDO_WEIGHT = 0.1
 
@@ -79,50 +78,74 @@ class Rows(NamedTuple):
     def row_numbers(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
 
+    def numbered(self, vocabulary: np.ndarray) -> Rows:
+        """These sets with places in the sorted ``vocabulary`` instead of hashes, without the features that it lacks."""
+        if not len(vocabulary):
+            return Rows(np.zeros_like(self.starts), np.zeros(0, "<u4"))
+        at = np.minimum(np.searchsorted(vocabulary, self.features), len(vocabulary) - 1)
+        known = vocabulary[at] == self.features
+        return Rows(np.concatenate([[0], np.cumsum(known)])[self.starts], at[known].astype("<u4"))
 
-class Linear(NamedTuple):
-    """Logistic regression over sets of features."""
+    def sets(self) -> list[bytes]:
+        return [self.features[a:b].tobytes() for a, b in zip(self.starts[:-1], self.starts[1:])]
+
+    def totals(self, values: np.ndarray, size: int) -> np.ndarray:
+        """For each of ``size`` features the sum of ``values`` over the rows with it, and last the sum over all rows."""
+        return np.append(np.bincount(self.features, values[self.row_numbers()], size), values.sum())
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's sum of its features' ``weights`` and of the last weight, the bias."""
+        return weights[-1] + np.bincount(self.row_numbers(), weights[self.features], len(self.starts) - 1)
 
-    features: np.ndarray
-    weights: np.ndarray
-    bias: float
 
-    def scores(self, rows: Rows) -> np.ndarray:
-        if not len(self.features):
-            return np.full(len(rows.starts) - 1, self.bias)
-        at = np.minimum(np.searchsorted(self.features, rows.features), len(self.features) - 1)
-        worth = np.where(self.features[at] == rows.features, self.weights[at], 0.0)
-        return self.bias + np.bincount(rows.row_numbers(), worth, len(rows.starts) - 1)
+def chance_of(scores: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
 
 
-def fitted(rows: Rows, columns: tuple[np.ndarray, np.ndarray], good: np.ndarray, weight: np.ndarray, steps: int = 120,
-           penalty: float = 1e-5) -> Linear:
-    """The classifier of the documents with positive ``weight``, by gradient descent with adaptive steps.
+def lessons(rows: Rows, scores: np.ndarray, verdicts: np.ndarray, size: int) -> np.ndarray:
+    """What a view learns from documents that the other view finds surely good (1) or surely bad (-1).
 
-    ``columns``: the distinct features, and which of them each feature of ``rows`` is.
+    For bad and for good documents, three sums per feature: the documents, the slope of
+    their logistic loss at the view's present ``scores``, and a bound of its curvature.
+    Sums of parts of the corpus add up to those of the whole.
     """
-    features, column = columns
-    number = rows.row_numbers()
-    seen = np.bincount(column, weight[number], len(features))
-    with_good = np.bincount(column, weight[number] * good[number], len(features))
-    rate = (weight @ good) / weight.sum()
+    features = np.diff(rows.starts) + 1
+    return np.array([[rows.totals(np.where(verdicts == sign, x, 0.0), size) for x in (1.0, chance_of(scores) - good, features / 4)]
+                     for good, sign in ((0, -1), (1, 1))])
+
+
+def fitted(rows: Rows, good: np.ndarray, start: np.ndarray, taught: np.ndarray, steps: int = 120, penalty: float = 1e-5) -> np.ndarray:
+    """Weights of a logistic regression, by gradient descent with adaptive steps from ``start``.
+
+    It learns from the labelled ``rows`` and from ``taught``, the sums of ``lessons``:
+    slope and curvature bound the loss over all those documents from above, so
+    that lowering the bound lowers the loss without another look at them.
+    """
+    size = len(start) - 1
+    labelled = np.array([(good == c).sum() for c in (0, 1)])
+    # Pseudo-labels count less than labels, and together never more than half as much, however large the corpus is.
+    each = np.minimum(PSEUDO_WEIGHT, 0.5 * labelled / np.maximum(taught[:, 0, -1], 1))
+    with_good = rows.totals(good, size)[:-1] + each[1] * taught[1, 0, :-1]
+    seen = with_good + rows.totals(1 - good, size)[:-1] + each[0] * taught[0, 0, :-1]
+    rate = labelled[1] / labelled.sum()
     # How far the share of good documents with a feature is from the overall share, in standard errors.
     apart = np.abs(with_good - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 0.5)
     # Of so many features, the most striking one gets about this far by chance alone; the others say nothing.
-    chosen = np.flatnonzero(apart > np.sqrt(2 * np.log(np.count_nonzero(seen) + 1)))
-    place = np.full(len(features), -1)
-    place[chosen] = np.arange(len(chosen))
-    keep = (place[column] >= 0) & (weight[number] > 0)
-    number, column = number[keep], place[column[keep]]
-    balance = weight * np.where(good > 0, 0.5 / rate, 0.5 / (1 - rate)) / weight.sum()
-    w = np.zeros(len(chosen) + 1)
+    chosen = np.append((apart > np.sqrt(2 * np.log(size + 1))) | (start[:-1] != 0), True)
+    keep = chosen[rows.features]
+    rows = Rows(np.concatenate([[0], np.cumsum(keep)])[rows.starts], rows.features[keep])
+    balance = 0.5 / labelled
+    weight = balance[good.astype(int)]
+    slopes, curves = np.einsum("c,ckf->kf", each * balance, taught[:, 1:])
+    w = start.copy()
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        error = balance * (1 / (1 + np.exp(-np.clip(w[-1] + np.bincount(number, w[column], len(good)), -30, 30))) - good)
-        slope = np.append(np.bincount(column, error[number], len(chosen)) + penalty * w[:-1], error.sum())
+        slope = rows.totals(weight * (chance_of(rows.scores(w)) - good), size) + slopes + curves * (w - start)
+        slope[:-1] += penalty * w[:-1]
+        slope *= chosen
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope * slope
         w -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
-    return Linear(features[chosen], w[:-1], float(w[-1]))
+    return w
 
 
 def calibrated(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
@@ -136,28 +159,30 @@ def calibrated(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
     return w
 
 
-def sure_bounds(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """(low, high): scores up to low are surely bad, from high on surely good."""
-    order = np.argsort(scores)
-    ranked, s = good[order], scores[order]
-    bad_share = np.cumsum(1 - ranked) / np.arange(1, len(s) + 1)
-    good_share = np.cumsum(ranked[::-1]) / np.arange(1, len(s) + 1)
-    low, high = (np.flatnonzero(x[LEAST_HELD - 1:] >= SURE) + LEAST_HELD - 1 for x in (bad_share, good_share))
-    return (s[low[-1]] if len(low) else -np.inf), (s[::-1][high[-1]] if len(high) else np.inf)
-
-
 class Judge(NamedTuple):
-    """Both classifiers, the calibration of each, and that of the two together."""
+    """The weights of both classifiers, the calibration of each, and that of the two together."""
 
-    views: tuple[Linear, Linear]
+    views: tuple[np.ndarray, np.ndarray]
     alone: tuple[np.ndarray, np.ndarray]
     joint: np.ndarray
 
-    def __call__(self, views: tuple[Rows, Rows]) -> np.ndarray:
+    @classmethod
+    def of(cls, views: tuple[np.ndarray, np.ndarray], held: tuple[Rows, Rows], good: np.ndarray) -> Judge:
+        """Calibrate the classifiers on documents that they haven't learnt from."""
+        scores = np.column_stack([r.scores(w) for r, w in zip(held, views)])
+        return cls(views, tuple(calibrated(scores[:, [i]], good) for i in (0, 1)), calibrated(joint_features(scores), good))
+
+    def __call__(self, rows: tuple[Rows, Rows]) -> np.ndarray:
         """Columns: probability of being good by text, by metadata and by both."""
-        scores = np.column_stack([v.scores(r) for v, r in zip(self.views, views)])
+        scores = np.column_stack([r.scores(w) for r, w in zip(rows, self.views)])
         odds = [scores[:, i] * a[0] + a[1] for i, a in enumerate(self.alone)] + [joint_features(scores) @ self.joint[:-1] + self.joint[-1]]
-        return 1 / (1 + np.exp(-np.clip(np.column_stack(odds), -30, 30)))
+        return chance_of(np.column_stack(odds))
+
+    def teach(self, rows: tuple[Rows, Rows]) -> list[np.ndarray]:
+        """The lessons of unlabelled ``rows`` for each view: what the other is sure about, unless the view is sure of the opposite."""
+        sure = [np.where(p >= SURE, 1, np.where(p <= 1 - SURE, -1, 0)) for p in self(rows).T[:2]]
+        return [lessons(r, r.scores(w), np.where(own == -other, 0, other), len(w) - 1)
+                for r, w, own, other in zip(rows, self.views, sure, sure[::-1])]
 
 
 def joint_features(scores: np.ndarray) -> np.ndarray:
@@ -166,39 +191,54 @@ def joint_features(scores: np.ndarray) -> np.ndarray:
     return np.column_stack([bounded, bounded.min(axis=1)])
 
 
-def co_trained(views: tuple[Rows, Rows], good: np.ndarray, rounds: int) -> Judge | None:
-    """The judge learnt from documents that are good (1), bad (0) or unlabelled (nan); None without both classes."""
-    labelled = ~np.isnan(good)
-    held = labelled & (np.random.default_rng(0).random(len(good)) < 0.25)
-    train = labelled & ~held
-    if min((good[s] == c).sum() for s in (held, train) for c in (0, 1)) < 2:
-        return None
-    weight = [train.astype(float) for _ in views]
-    target = [np.where(train, good, 0.0) for _ in views]
-    columns = [(features, column.astype(np.int32)) for features, column in (np.unique(v.features, return_inverse=True) for v in views)]
-    for turn in range(rounds + 1):
-        fits = tuple(fitted(*x) for x in zip(views, columns, target, weight))
-        scores = [f.scores(v) for f, v in zip(fits, views)]
-        if turn == rounds:
-            break
-        bounds = [sure_bounds(s[held], good[held]) for s in scores]
-        verdicts = [np.where(s >= high, 1, np.where(s <= low, -1, 0)) for s, (low, high) in zip(scores, bounds)]
-        for own, other in ((0, 1), (1, 0)):
-            passed = ~labelled & (verdicts[other] != 0) & (verdicts[own] != -verdicts[other])
-            weight[own] = np.where(passed, PSEUDO_WEIGHT, train)
-            target[own] = np.where(passed, verdicts[other] > 0, np.where(train, good, 0.0)).astype(float)
-    held_scores = np.column_stack([s[held] for s in scores])
-    return Judge(fits, tuple(calibrated(held_scores[:, [i]], good[held]) for i in (0, 1)), calibrated(joint_features(held_scores), good[held]))
-
-
 def both_views(texts: list[str | None], sources: list[str | None], langs: list[str | None]) -> tuple[list[bytes], list[bytes]]:
     pack = lambda found: np.fromiter(found, "<u4", len(found)).tobytes()
     return ([pack(text_features(t or "")) for t in texts],
             [pack(metadata_features(t or "", s, g)) for t, s, g in zip(texts, sources, langs)])
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, most_labelled: int = 12_000, most_unlabelled: int = 4_000,
-                  rounds: int = 2, least_score: float = 0.5) -> DataFrame:
+def featured(rows: DataFrame, vocabularies: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+    """doc_id, good, and the features of both views: hashes, or places in the ``vocabularies`` if given."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                views = both_views(*(part.column(c).to_pylist() for c in ("text", "source", "lang")))
+                if vocabularies is not None:
+                    views = [Rows.of(v).numbered(names).sets() for v, names in zip(views, vocabularies)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("good"), *(pa.array(v, pa.binary()) for v in views)],
+                                                 ["doc_id", "good", "text", "metadata"])
+
+    return rows.mapInArrow(found, "doc_id long, good double, text binary, metadata binary")
+
+
+def view_rows(batch: pa.RecordBatch | pa.Table) -> tuple[Rows, Rows]:
+    return Rows.of(batch["text"].to_pylist()), Rows.of(batch["metadata"].to_pylist())
+
+
+def corpus_lessons(unlabelled: DataFrame, judge: Judge) -> list[np.ndarray]:
+    """The lessons of all ``unlabelled`` documents for each view, summed by Spark."""
+    shapes = [(2, 3, len(w)) for w in judge.views]
+    ends = np.cumsum([0] + [int(np.prod(s)) for s in shapes])
+
+    def taught(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(ends[-1])
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                sums += np.concatenate([x.ravel() for x in judge.teach(view_rows(batch.slice(at, 1000)))])
+        place = np.flatnonzero(sums)
+        # Whole numbers add up to the same sum in any order.
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(np.rint(sums[place] * 1024).astype(np.int64))], ["place", "part"])
+
+    total = (unlabelled.select("text", "metadata").mapInArrow(taught, "place long, part long")
+             .groupBy("place").agg(F.sum(F.col("part").cast("double")).alias("total")).toArrow())
+    sums = np.zeros(ends[-1])
+    sums[total["place"].to_numpy()] = total["total"].to_numpy() / 1024
+    return [sums[a:b].reshape(s) for a, b, s in zip(ends[:-1], ends[1:], shapes)]
+
+
+def score_quality(documents: DataFrame, labels: DataFrame, most_labelled: int = 20_000, rounds: int = 2,
+                  least_score: float = 0.5) -> DataFrame:
     """The quality of every document.
 
     ``documents`` has doc_id, text, source and lang, ``labels`` has doc_id and good
@@ -209,41 +249,44 @@ def score_quality(documents: DataFrame, labels: DataFrame, most_labelled: int =
     good if all say so. With under two good or bad labelled documents to learn
     or to calibrate from, all scores are null and every document is accepted.
 
-    The classifiers learn from about ``most_labelled`` labelled and
-    ``most_unlabelled`` other documents, chosen by a hash of their ids.
+    The classifiers learn from about ``most_labelled`` labelled documents, chosen
+    by a hash of their ids, and in each of the ``rounds`` from all other documents
+    that one of them is sure about. Features in fewer than ``LEAST_SEEN`` of the
+    labelled documents are ignored.
     """
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     known = checkpointed(labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id")
                          .agg(F.min("good").cast("double").alias("good")))
-    marked = known.where(chance < most_labelled / max(1, known.count()))
-    pool = (documents.select("doc_id").where(chance < (most_unlabelled / max(1, documents.count())))
-            .join(known, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("double")))
-    chosen = F.broadcast(checkpointed(marked.unionByName(pool)))  # at most the two bounds, give or take chance
+    chosen = F.broadcast(checkpointed(known.where(chance < most_labelled / max(1, known.count()))))  # at most the bound, give or take chance
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                             F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"))
-
-    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            views = both_views(*(batch.column(c).to_pylist() for c in ("text", "source", "lang")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("good"), *(pa.array(v, pa.binary()) for v in views)],
-                                             ["doc_id", "good", "text", "metadata"])
-
-    sample = (rows.join(chosen, "doc_id").mapInArrow(featured, "doc_id long, good double, text binary, metadata binary")
-              .toArrow().sort_by("doc_id"))
-    judge = co_trained(tuple(Rows.of(sample[c].to_pylist()) for c in ("text", "metadata")),
-                       sample["good"].to_numpy().astype(float), rounds)
-    del sample
+    sample = featured(rows.join(chosen, "doc_id")).toArrow().sort_by("doc_id")
+    good = sample["good"].to_numpy()
+    held = np.random.default_rng(0).random(len(good)) < 0.25
+    if min((good[s] == c).sum() for s in (held, ~held) for c in (0, 1)) < 2:
+        none = F.lit(None).cast("double")
+        return rows.select("doc_id", none.alias("text_score"), none.alias("metadata_score"), none.alias("score"), F.lit(True).alias("accepted"))
+    hashed = view_rows(sample)
+    vocabularies = tuple(names[n >= LEAST_SEEN] for names, n in (np.unique(v.features, return_counts=True) for v in hashed))
+    split = [tuple(Rows.of(v).numbered(names) for v, names in zip((part["text"].to_pylist(), part["metadata"].to_pylist()), vocabularies))
+             for part in (sample.filter(pa.array(~held)), sample.filter(pa.array(held)))]
+    del sample, hashed
+
+    corpus = checkpointed(featured(rows.join(chosen, "doc_id", "left"), vocabularies))
+    weights = [np.zeros(len(names) + 1) for names in vocabularies]
+    taught = [np.zeros((2, 3, len(w))) for w in weights]
+    for turn in range(rounds + 1):
+        weights = [fitted(r, good[~held], w, t) for r, w, t in zip(split[0], weights, taught)]
+        judge = Judge.of(tuple(weights), split[1], good[held])
+        if turn < rounds:
+            taught = corpus_lessons(corpus.where("good IS NULL"), judge)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                if judge is None:
-                    scores = [pa.nulls(part.num_rows, pa.float64())] * 3
-                else:
-                    views = both_views(*(part.column(c).to_pylist() for c in ("text", "source", "lang")))
-                    scores = [pa.array(s) for s in judge(tuple(map(Rows.of, views))).T]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *scores], ["doc_id", "text_score", "metadata_score", "score"])
-
-    return (rows.mapInArrow(scored, "doc_id long, text_score double, metadata_score double, score double")
-            .withColumn("accepted", F.coalesce(F.col("score") >= least_score, F.lit(True))))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, judge(view_rows(part)).T)],
+                                                 ["doc_id", "text_score", "metadata_score", "score"])
+
+    return (corpus.select("doc_id", "text", "metadata").mapInArrow(scored, "doc_id long, text_score double, metadata_score double, score double")
+            .withColumn("accepted", F.col("score") >= least_score))
