@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from txnlake.plans import alerts, features, health, ingest, maintenance, models, quality, refresh, reports, statements
+from txnlake.plans import alerts, features, health, ingest, maintenance, models, quality, refresh, reports, retention, statements
 from txnlake.session import DEFAULT_CONF
 from txnlake.streaming import jobs as streams
 
@@ -81,6 +81,10 @@ JOBS = {
     "cashflow_restatements": statements.cashflow_restatements_job,
     "messages_to_gold_stream": streams.messages_to_gold_stream_job,
     "ingest_error_rate_stream": streams.ingest_error_rate_stream_job,
+    "purge_inactive_users": retention.purge_inactive_users_job,
+    "alert_forecast": alerts.alert_forecast_job,
+    "rollback_cleanup": maintenance.rollback_cleanup_job,
+    "payload_field_report": ingest.payload_field_report_job,
 }
 
 #: Long-running streams: ``run_*(spark, lake, out, once=False)`` in 5-minute micro-batches.
@@ -94,10 +98,11 @@ STREAMS = {
 
 #: Jobs that keep tables of their own in the output folder, and the argument that takes it.
 WRITERS = {"daily_refresh": "out_root", "fraud_alerts_all": "gold_path", "messages_to_velocity_alerts": "out_root",
-           "expire_snapshots": "out_root", "table_maintenance": "out_root"}
+           "expire_snapshots": "out_root", "table_maintenance": "out_root",
+           "rollback_cleanup": "out_root", "purge_inactive_users": "out_root", "alert_forecast": "out_root"}
 
 #: Those of them that also give a report, which replaces ``report`` in the output folder.
-REPORTS = {"daily_refresh", "expire_snapshots", "table_maintenance"}
+REPORTS = {"daily_refresh", "expire_snapshots", "table_maintenance", "rollback_cleanup"}
 
 #: Jobs whose report must pass; the run exits non-zero when a check fails.
 SUITES = {"silver_quality_suite", "gold_alert_quality_suite", "daily_refresh"}

@@ -70,6 +70,50 @@ def maintenance_report(files: DataFrame, snapshots: DataFrame, target_bytes: int
             .orderBy("table_name"))
 
 
+def current_history(snapshots: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(table_name, snapshot_id) of each table's current commits and all their ancestors; every commit of a table without a current one.
+
+    Each turn doubles how far back it looks, so a history of a million commits takes
+    some 20 turns. Loops among parents end the search like a first commit does.
+    ``stored`` writes a frame and reads it back, which cuts its lineage.
+    """
+    commit = ["table_name", "snapshot_id"]
+    commits = snapshots.select(*commit, "parent_id", F.coalesce("is_current", F.lit(False)).alias("is_current"))
+    headless = commits.groupBy("table_name").agg(F.max("is_current").alias("any")).where("NOT any").select("table_name")
+    reached = stored(commits.where("is_current").select(*commit)
+                     .unionByName(commits.join(headless, "table_name", "left_semi").select(*commit)).distinct())
+    known = commits.select("table_name", F.col("snapshot_id").alias("parent_id"))
+    back = stored(commits.select(*commit, "parent_id").join(known, ["table_name", "parent_id"], "left_semi").select(*commit, "parent_id").distinct())
+    count = reached.count()
+    while True:
+        older = reached.join(back, commit).select("table_name", F.col("parent_id").alias("snapshot_id"))
+        reached = stored(reached.unionByName(older).distinct())
+        before, count = count, reached.count()
+        if count == before:
+            return reached
+        onward = back.select("table_name", F.col("snapshot_id").alias("parent_id"), F.col("parent_id").alias("older"))
+        back = stored(back.join(onward, ["table_name", "parent_id"]).select(*commit, F.col("older").alias("parent_id")).distinct())
+
+
+def abandoned_files(files: DataFrame, snapshots: DataFrame, history: DataFrame) -> DataFrame:
+    """The data files that only commits outside of ``history`` added; files of unlisted commits stay."""
+    commit = ["table_name", "snapshot_id"]
+    abandoned = snapshots.select(*commit).distinct().join(history, commit, "left_anti")
+    return files.join(abandoned, commit, "left_semi").select(*files.columns)
+
+
+def rollback_report(snapshots: DataFrame, history: DataFrame, abandoned: DataFrame) -> DataFrame:
+    """Per table: commits in its history, abandoned ones, and the files and bytes that only these added."""
+    commit = ["table_name", "snapshot_id"]
+    kept = history.withColumn("kept", F.lit(True))
+    commits = (snapshots.select(*commit).distinct().join(kept, commit, "left").groupBy("table_name")
+               .agg(F.count("kept").alias("history_commits"), F.count(F.when(F.col("kept").isNull(), 1)).alias("abandoned_commits")))
+    sizes = abandoned.groupBy("table_name").agg(F.count(F.lit(1)).alias("files"), F.sum("file_size_in_bytes").alias("bytes"))
+    return (commits.join(sizes, "table_name", "left")
+            .select("table_name", "history_commits", "abandoned_commits",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(f"abandoned_{c}") for c in ("files", "bytes")]))
+
+
 class MaintenanceFailed(RuntimeError):
     """Maintenance stopped at one table; the tables after it were left alone."""
 
@@ -165,6 +209,26 @@ FROM t LEFT JOIN c USING (table_name) LEFT JOIN e USING (table_name)
 ORDER BY t.table_name
 """
 
+ROLLBACK_CLEANUP_SQL = """
+WITH RECURSIVE history AS (
+    SELECT table_name, snapshot_id FROM table_snapshots s
+    WHERE is_current OR NOT EXISTS (SELECT 1 FROM table_snapshots c WHERE c.table_name = s.table_name AND c.is_current)
+    UNION
+    SELECT p.table_name, p.snapshot_id
+    FROM history h JOIN table_snapshots c USING (table_name, snapshot_id)
+    JOIN table_snapshots p ON p.table_name = c.table_name AND p.snapshot_id = c.parent_id),
+commits AS (
+    SELECT DISTINCT table_name, snapshot_id, (table_name, snapshot_id) IN (SELECT (table_name, snapshot_id) FROM history) AS kept
+    FROM table_snapshots),
+files AS (
+    SELECT f.table_name, count(*) AS n, sum(file_size_in_bytes) AS b
+    FROM data_files f JOIN commits c USING (table_name, snapshot_id) WHERE NOT c.kept GROUP BY 1)
+SELECT c.table_name, count(*) FILTER (kept) AS history_commits, count(*) FILTER (NOT kept) AS abandoned_commits,
+       coalesce(any_value(f.n), 0)::BIGINT AS abandoned_files, coalesce(any_value(f.b), 0)::BIGINT AS abandoned_bytes
+FROM commits c LEFT JOIN files f USING (table_name)
+GROUP BY c.table_name
+"""
+
 
 def catalog_compact(spark, catalog: str, table: str, target_bytes: int = TARGET_BYTES):
     """With an Iceberg catalog: rewrite files under half or over twice the target."""

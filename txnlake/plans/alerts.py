@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.operators import cases, fraud
 from txnlake.operators.alert_codec import decode_alerts, gold_rows
+from txnlake.operators.dedupe import EVENT_COLUMNS, dedupe_payments
 from txnlake.plans import models, reports
 from txnlake.session import pin_utc, run_folder
 from txnlake.sources.sinks import append_table, read_back
@@ -81,3 +82,23 @@ def common_purchase_points_job(spark: SparkSession, root: str) -> DataFrame:
 def missed_velocity_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
     return cases.missed_velocity_alerts(silver(spark, root))
+
+
+def alert_forecast_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Forecast each user's alerts an hour ahead; ``out_root`` gets the model, the forecasts and their held-out quality."""
+    from txnlake.operators import forecast
+
+    out = out_root or run_folder(spark, "forecast")
+    alerts = detected_alerts(spark, root).select("user_id", "window_start", "window_end")
+    paid = dedupe_payments(silver(spark, root), EVENT_COLUMNS[:3])
+    forecast.user_hours(paid, alerts).write.mode("errorifexists").parquet(f"{out}/hours")
+    hours = read_back(spark, f"{out}/hours")
+    split = forecast.split_hour(hours)
+    model = forecast.trained(hours, split)
+    if model is not None:
+        model.save(f"{out}/model")
+    forecast.forecast(hours, model, split).write.mode("errorifexists").parquet(f"{out}/forecasts")
+    found = read_back(spark, f"{out}/forecasts")
+    (spark.createDataFrame([(forecast.held_out_quality(found),)], "held_out_quality double")
+     .write.mode("errorifexists").parquet(f"{out}/quality"))
+    return found

@@ -55,6 +55,29 @@ def table_maintenance_job(spark: SparkSession, root: str, out_root: str | None =
     return report
 
 
+def rollback_cleanup_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Per table: the commits that rollbacks abandoned, and the data files that only they added.
+
+    The files' rows of ``data_files`` go to ``out_root/abandoned_files``, for the table's
+    owner to delete, and all others to ``out_root/data_files``. No data file is
+    touched here, so every row of the current commit stays readable.
+    """
+    pin_utc(spark)
+    snapshots, files = read_table(spark, root, "table_snapshots"), read_table(spark, root, "data_files")
+    out = out_root or run_folder(spark, "rollback")
+
+    def stored(df: DataFrame) -> DataFrame:
+        path = run_folder(spark, "history")
+        df.write.parquet(path)
+        return read_back(spark, path, schema=df.schema)
+
+    history = m.current_history(snapshots, stored)
+    m.abandoned_files(files, snapshots, history).write.mode("errorifexists").parquet(f"{out}/abandoned_files")
+    abandoned = read_back(spark, f"{out}/abandoned_files", schema=files.schema)
+    files.join(abandoned.select("file_path"), "file_path", "left_anti").select(*files.columns).write.mode("errorifexists").parquet(f"{out}/data_files")
+    return m.rollback_report(snapshots, history, abandoned)
+
+
 def compact_payments_job(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Rewrite Silver into a separate copy partitioned by event date; returns the copy."""
     pin_utc(spark)
