@@ -167,6 +167,19 @@ def test_velocity_stream_keeps_counts_and_looks_evidence_up(spark, tmp_path):
     assert not any(name in step for step in steps for name in ("transaction_id", "source", "location_city", "collect_list"))
 
 
+def test_velocity_stream_keeps_each_open_payment_once(spark, tmp_path):
+    lake, out = tmp_path / "lake", str(tmp_path / "out")
+    t = lambda h, m, s=0: dt.datetime(2025, 7, 1, h, m, s)
+    kept = []
+    for i, rows in enumerate([[("a", t(10, 0, s)) for s in range(6)], [("b", t(10, 20))], [("b", t(11, 0))]]):
+        _rows(spark, rows).write.mode("append").parquet(str(lake / "payments.parquet"))
+        jobs.run_velocity_alerts(spark, str(lake), out, once=True)
+        kept.append(sorted(r.user_id for r in spark.read.parquet(f"{out}/_open/batch_id={i}").collect()))
+    assert kept == [["a"] * 6, ["a"] * 6 + ["b"], ["b"]]
+    # Five windows of "a" close with the second batch, five with the third.
+    assert spark.read.parquet(f"{out}/alert_topic").groupBy("batch_id").count().orderBy("batch_id").collect() == [(1, 5), (2, 5)]
+
+
 def test_dedupe_stream_reads_only_recent_keys(spark, tmp_path):
     lake, out = tmp_path / "lake", tmp_path / "out"
     t = lambda h, m: dt.datetime(2025, 7, 1, h, m)
