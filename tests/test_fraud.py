@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from txnlake.operators import fraud
@@ -143,3 +144,33 @@ def test_features_read_only_the_columns_they_need(spark, sf0001):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         read = [set(re.findall(r"(\w+)#", scan)) for scan in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)]
         assert all(columns <= needed | more or "lat" in columns for columns in read) and any(columns >= {"user_id"} for columns in read)
+
+
+def _made_up_payments(spark):
+    """Payments made up for the tests: two users around a full hour, with pauses, edges and equal times."""
+    seconds = [0, 0, 1, 59, 60, 599, 600, 601, 3000, 3001, 3540, 3599, 3600, 3601, 3660, 4199, 4200, 9000]
+    return spark.createDataFrame([(u, i, s) for u in ("a", "b") for i, s in enumerate(seconds)], "user_id string, i int, s int").selectExpr(
+        "concat(user_id, i) AS transaction_id", "user_id", "CAST(i AS DECIMAL(18,2)) AS amount", "'Jakarta' AS location_city", "'bca' AS source",
+        "timestamp_seconds(1751364000 + s) AS transaction_timestamp")
+
+
+@pytest.mark.parametrize("size, slide", [("10 minutes", "1 minute"), ("10 minutes", "3 minutes"), ("90 seconds", "30 seconds"), ("2 hours", "1 hour")])
+def test_windows_are_cut_from_gathered_payments(spark, size, slide):
+    payments = _made_up_payments(spark)
+    got = fraud.velocity_windows(payments, size, slide)
+    want = (payments.groupBy("user_id", F.window("transaction_timestamp", size, slide).alias("w"))
+            .agg(F.count("*").alias("n"), F.sum("amount").cast("decimal(28,2)").alias("total"), F.array_sort(F.collect_list("transaction_id")).alias("ids"))
+            .select("user_id", "w.start", "w.end", "n", "total", "ids"))
+    found = got.select("user_id", "window_start", "window_end", "txn_count", "total_amount", F.array_sort("transaction_ids"))
+    assert sorted(found.collect()) == sorted(want.collect())
+    assert "Expand" not in got._jdf.queryExecution().executedPlan().toString()  # payments aren't shuffled once for each window
+
+
+def test_velocity_alerts_shuffle_payments_once(spark):
+    plan = fraud.velocity_alerts(_made_up_payments(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+
+
+def test_busy_payments_hold_every_crowded_window(spark):
+    payments = _made_up_payments(spark)
+    assert sorted(fraud.crowded_windows(fraud.busy_payments(payments)).collect()) == sorted(fraud.crowded_windows(payments).collect())
