@@ -252,7 +252,7 @@ class Index:
         often = np.concatenate([n for _, n in found]).astype(np.float32)
         length = np.repeat(np.array([len(x) for x in texts], np.float32), sizes)
         scores = (weights[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * length / mean_tokens))).astype(np.float32)
-        owners = np.repeat(np.arange(len(texts)), sizes)
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
         counts = np.bincount(terms, minlength=len(weights))
         self.row = np.full(len(weights), -1)
         frequent = np.argsort(-counts, kind="stable")[:DENSE]
@@ -361,6 +361,7 @@ def pack(documents: DataFrame, window: int = 4096, end_id: int = 2, tokenizer: s
     weights = term_weights(document_counts(stored), total["n"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids.cache_clear()  # the process may have tokenized before; a shard needs the memory
         ids: list[int | None] = []
         texts: list[np.ndarray] = []
         for batch in batches:
