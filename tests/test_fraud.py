@@ -174,3 +174,25 @@ def test_velocity_alerts_shuffle_payments_once(spark):
 def test_busy_payments_hold_every_crowded_window(spark):
     payments = _made_up_payments(spark)
     assert sorted(fraud.crowded_windows(fraud.busy_payments(payments)).collect()) == sorted(fraud.crowded_windows(payments).collect())
+
+
+def test_alerts_read_only_what_their_columns_need(spark):
+    payments = _made_up_payments(spark)
+    cities = spark.createDataFrame([("Jakarta", -6.2, 106.8)], "city string, lat double, lon double")
+    columns = ["user_id", "window_start"]
+    found = fraud.all_fraud_alerts(payments, cities, columns=columns)
+    assert sorted(found.collect()) == sorted(fraud.all_fraud_alerts(payments, cities).select(*columns).collect())
+    plan = fraud.velocity_alerts(payments, columns=columns)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("transaction_id|source|location_city|amount", plan)
+
+
+def test_scored_payments_are_joined_with_their_labels_once(spark, sf0001):
+    assert "Join" not in features.learned_fraud_score_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_features_of_busy_users_are_those_of_others(spark):
+    payments = _made_up_payments(spark)
+    cities = spark.createDataFrame([("Jakarta", -6.2, 106.8)], "city string, lat double, lon double")
+    rows = lambda **how: [[round(x, 9) if isinstance(x, float) else x for x in r]
+                          for r in feat.fraud_features(payments, cities, **how).orderBy("transaction_id").collect()]
+    assert rows() == rows(most=0) == rows(most=0, bucket_seconds=3600)

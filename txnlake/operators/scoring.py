@@ -43,19 +43,27 @@ def feature_columns(features: DataFrame) -> DataFrame:
 
 def rule_labels(deduped: DataFrame, cities: DataFrame) -> DataFrame:
     """Distinct transaction ids named as evidence by the velocity or travel rules."""
-    alerts = fraud.velocity_alerts(deduped).unionByName(fraud.geo_anomaly_alerts(deduped, cities))
+    ids = ["transaction_ids"]
+    alerts = fraud.velocity_alerts(deduped, columns=ids).unionByName(fraud.geo_anomaly_alerts(deduped, cities, columns=ids))
     return (alerts.select(F.explode("transaction_ids").alias("transaction_id")).distinct()
             .withColumn("label", F.lit(1.0)))
 
 
-def train_and_score(features: DataFrame, labels: DataFrame, holdout_share: float = 0.2) -> DataFrame:
+def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """What the model reads of each payment's features, with its label, 0 if a payment has none."""
+    return (features.drop("distance_km").withColumn("amount_sum_600s", F.col("amount_sum_600s").cast("double"))
+            .join(labels, "transaction_id", "left")
+            .withColumn("label", F.coalesce("label", F.lit(0.0))))
+
+
+def train_and_score(data: DataFrame, holdout_share: float = 0.2) -> DataFrame:
     """Fit on payments before the time cutoff, score every payment.
 
+    ``data`` is a stored table of ``labelled`` payments, as training reads it several times.
     Returns ``transaction_id, user_id, transaction_timestamp, fraud_score, label,
     is_holdout``.
     """
-    data = (feature_columns(features).join(labels, "transaction_id", "left")
-            .withColumn("label", F.coalesce("label", F.lit(0.0))))
+    data = feature_columns(data)
     cutoff = data.agg(F.percentile_approx(F.unix_micros("transaction_timestamp"),
                                           1.0 - holdout_share).alias("c")).first()["c"]
     data = data.withColumn("is_holdout", F.unix_micros("transaction_timestamp") > F.lit(cutoff))
