@@ -186,6 +186,21 @@ def test_alerts_read_only_what_their_columns_need(spark):
     assert not re.search("transaction_id|source|location_city|amount", plan)
 
 
+def _id_shuffles(df):
+    """How often a plan shuffles rows by transaction id, reused shuffles aside."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse is planned up front then
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    return len([line for line in plan.splitlines() if "Exchange hashpartitioning(transaction_id" in line and "Reused" not in line])
+
+
+def test_purchase_points_and_travel_rule_share_one_dedup(spark, sf0001):
+    assert _id_shuffles(alerts.common_purchase_points_job(spark, sf0001)) == 1
+
+
 def test_scored_payments_are_joined_with_their_labels_once(spark, sf0001):
     assert "Join" not in features.learned_fraud_score_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
 

@@ -76,6 +76,11 @@ def merchant_exposure(alerts: DataFrame, payments: DataFrame) -> DataFrame:
             .withColumn("flagged_share", F.col("flagged_count") / F.col("payment_count")))
 
 
+#: What ``common_purchase_points`` and the travel rule read of a payment.
+VISIT_COLUMNS = ["transaction_id", "user_id", "transaction_timestamp", "location_city", "source", "bca_terminal_id",
+                 "gopay_merchant_id", "ovo_merchant_name", "merchant_name"]
+
+
 def common_purchase_points(alerts: DataFrame, payments: DataFrame, days: int = 30) -> DataFrame:
     """Per merchant or cash machine: its users, and how many had a fraud alert within ``days`` after they first paid there.
 
@@ -84,8 +89,7 @@ def common_purchase_points(alerts: DataFrame, payments: DataFrame, days: int = 3
     reduced to the first and last of each day, so that a busy user's don't multiply.
     """
     point = F.when(F.col("source") == "bca", F.when(F.col("bca_terminal_id") != "", F.col("bca_terminal_id"))).otherwise(merchant_name())
-    kept = dedupe_payments(payments.select("transaction_id", "ingested_at", "amount", "user_id", "source", "transaction_timestamp",
-                                           "bca_terminal_id", "gopay_merchant_id", "ovo_merchant_name", "merchant_name"))
+    kept = dedupe_payments(payments, VISIT_COLUMNS)
     visits = (kept.withColumn("point", point).where("point IS NOT NULL").groupBy("source", "point", "user_id")
               .agg(F.min("transaction_timestamp").alias("since")).withColumn("until", F.col("since") + F.expr(f"INTERVAL {days} DAYS")))
     daily = (alerts.groupBy("user_id", F.to_date("window_start").alias("day"))

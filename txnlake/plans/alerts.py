@@ -10,7 +10,7 @@ from txnlake.operators.dedupe import EVENT_COLUMNS, dedupe_payments
 from txnlake.plans import models, reports
 from txnlake.session import pin_utc, run_folder
 from txnlake.sources.sinks import append_table, read_back
-from txnlake.sources.tables import GOLD_ALERT_SCHEMA, read_table, silver
+from txnlake.sources.tables import GOLD_ALERT_COLUMNS, GOLD_ALERT_SCHEMA, read_table, silver
 
 
 def gold_from_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -62,21 +62,27 @@ def recent_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.recent_alerts(models.alert_rows(gold_from_messages(spark, root)))
 
 
-def detected_alerts(spark: SparkSession, root: str) -> DataFrame:
+def detected_alerts(spark: SparkSession, root: str, columns: list[str] = GOLD_ALERT_COLUMNS,
+                    deduped: DataFrame | None = None) -> DataFrame:
+    """``columns`` of the three rules' alerts; see ``fraud.all_fraud_alerts``."""
     pin_utc(spark)
-    return fraud.all_fraud_alerts(silver(spark, root), read_table(spark, root, "city_coords"))
+    return fraud.all_fraud_alerts(silver(spark, root), read_table(spark, root, "city_coords"), columns=columns, deduped=deduped)
 
 
 def fraud_cases_job(spark: SparkSession, root: str) -> DataFrame:
-    return cases.fraud_cases(detected_alerts(spark, root), silver(spark, root))
+    return cases.fraud_cases(detected_alerts(spark, root, ["user_id", "window_start", "window_end", "alert_type", "transaction_ids"]),
+                             silver(spark, root))
 
 
 def merchant_fraud_exposure_job(spark: SparkSession, root: str) -> DataFrame:
-    return cases.merchant_exposure(detected_alerts(spark, root), silver(spark, root))
+    return cases.merchant_exposure(detected_alerts(spark, root, ["transaction_ids"]), silver(spark, root))
 
 
 def common_purchase_points_job(spark: SparkSession, root: str) -> DataFrame:
-    return cases.common_purchase_points(detected_alerts(spark, root), silver(spark, root))
+    # The travel rule and the visits read the same payments without resends, which are shuffled once for both.
+    payments = silver(spark, root)
+    alerts = detected_alerts(spark, root, ["user_id", "window_start"], dedupe_payments(payments, cases.VISIT_COLUMNS))
+    return cases.common_purchase_points(alerts, payments)
 
 
 def missed_velocity_alerts_job(spark: SparkSession, root: str) -> DataFrame:
