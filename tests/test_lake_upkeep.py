@@ -148,3 +148,10 @@ def test_forecasts_and_model_are_stored(spark, sf001, tmp_path):
     assert found.groupBy("user_id", "hour").count().where("count > 1").count() == 0
     assert spark.read.parquet(f"{tmp_path}/forecast/quality").first()[0] > 0.7
     assert forecast.PipelineModel.load(f"{tmp_path}/forecast/model").stages
+
+
+def test_hours_are_joined_with_their_alerts_once(spark):
+    hours = spark.createDataFrame([], "user_id string, transaction_timestamp timestamp")
+    alerts = spark.createDataFrame([], "user_id string, window_start timestamp, window_end timestamp")
+    plan = forecast.user_hours(hours.repartition(2), alerts.repartition(2))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join ") == 1

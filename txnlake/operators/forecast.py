@@ -30,16 +30,18 @@ def user_hours(payments: DataFrame, alerts: DataFrame) -> DataFrame:
     next hour's alerts is complete, in microseconds since 1970.
     """
     paid = payments.groupBy("user_id", _hour(F.col("transaction_timestamp")).alias("h")).agg(F.count(F.lit(1)).alias("paid"))
-    # An alert is known from the end of its window on.
-    known = alerts.groupBy("user_id", _hour(F.col("window_end")).alias("h")).agg(F.count(F.lit(1)).alias("alerts"))
-    coming = (alerts.groupBy("user_id", (_hour(F.col("window_start")) - 1).alias("h"))
-              .agg(F.min(F.unix_micros("window_end")).alias("label_end")))
+    # An alert is known from the end of its window on, and is to be foretold in the hour before its start.
+    known = F.struct(_hour(F.col("window_end")).alias("h"), F.lit(1).alias("known"), F.lit(None).cast("long").alias("end"))
+    coming = F.struct((_hour(F.col("window_start")) - 1).alias("h"), F.lit(None).cast("int").alias("known"),
+                      F.unix_micros("window_end").alias("end"))
+    alerted = (alerts.select("user_id", F.inline(F.array(known, coming))).groupBy("user_id", "h")
+               .agg(F.count("known").alias("alerts"), F.min("end").alias("label_end")))
     upto = lambda hours, last=0: Window.partitionBy("user_id").orderBy("h").rangeBetween(1 - hours, last)
     count = lambda c, w: F.log1p(F.coalesce(F.sum(c).over(w), F.lit(0)).cast("double"))
-    return (paid.join(known, ["user_id", "h"], "full")
+    return (paid.join(alerted, ["user_id", "h"], "full")
             .select("*", *[count("paid", upto(hours)).alias(f"f_{name}") for name, hours in SPANS.items()],
                     count("alerts", upto(SPANS["week"], -1)).alias("f_alerts"))
-            .where("paid IS NOT NULL").join(coming, ["user_id", "h"], "left")
+            .where("paid IS NOT NULL")
             .select("user_id", "h", *FEATURES, "label_end", F.col("label_end").isNotNull().alias("alert_next_hour")))
 
 

@@ -95,8 +95,9 @@ def alert_forecast_job(spark: SparkSession, root: str, out_root: str | None = No
     from txnlake.operators import forecast
 
     out = out_root or run_folder(spark, "forecast")
-    alerts = detected_alerts(spark, root).select("user_id", "window_start", "window_end")
-    paid = dedupe_payments(silver(spark, root), EVENT_COLUMNS[:3])
+    # The travel rule reads the same payments without resends, which are shuffled once for both.
+    paid = dedupe_payments(silver(spark, root), [*EVENT_COLUMNS[:3], "location_city"])
+    alerts = detected_alerts(spark, root, ["user_id", "window_start", "window_end"], paid)
     forecast.user_hours(paid, alerts).write.mode("errorifexists").parquet(f"{out}/hours")
     hours = read_back(spark, f"{out}/hours")
     split = forecast.split_hour(hours)
