@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -161,6 +162,29 @@ def test_packing_keeps_every_token_once(spark):
         assert at <= 512 and at & at - 1 == 0
 
 
+def test_sketches_are_weighted_sums_and_need_no_row_for_each_token():
+    r = np.random.default_rng(5)
+    landmarks = packing.Landmarks(r.uniform(0, 8, 3000))
+    ids = r.integers(0, 3200, 200_000).astype("<u4")  # the last 200 tokens have no weight of their own
+    starts = np.array([0, 1, 2, *range(10, 2000, 10), 2000])  # short texts, then a very long one
+    tracemalloc.start()
+    found = landmarks.sketches(ids, starts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100 * len(ids)
+    for sketch, text in zip(found, np.split(ids, starts[1:])):
+        whole = landmarks.directions[np.minimum(text, 2999)].astype(float).sum(axis=0)
+        assert np.allclose(sketch, whole / np.linalg.norm(whole), atol=1e-6)
+
+
+def test_word_ids_equal_the_tokenizer():
+    r = random.Random(6)
+    words = ["".join(r.choices("abcdeßàáâãäåæçèéêëìíîïðñòóôõö÷øùúûüýþÿÉ1'.,", k=r.randint(1, 9))) for _ in range(3000)]
+    ids = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for word, whole in zip(words, ids.tokenizer.encode_batch(words, add_special_tokens=False)):
+        assert np.frombuffer(ids[word], "<u4").tolist() == whole.ids
+
+
 def test_packing_finds_neighbours_in_other_partitions(spark):
     topics = [f"{a} {b} {a} {b} {a}" for a, b in zip(*(iter(" ".join(sentences(2, seed=14)).split()),) * 2)]
     texts = topics * 8  # the copies of a text lie far apart, in different partitions

@@ -37,10 +37,12 @@ SHARD, SHARD_TOKENS = 8192, 1 << 23
 K1, B = 1.2, 0.75
 #: The most frequent terms of a shard, whose scores are kept for every document; it changes the speed, not the scores.
 DENSE = 1024
-#: How many of the best neighbours may fill a gap whole before one is cut.
-FITTING = 32
+#: How many of the best neighbours may fill a gap whole before one is cut, and how many are sorted at first.
+FITTING, SORTED = 32, 256
 #: Documents from which the landmarks are learnt, about; landmarks, how many of them name a document, and numbers in a sketch.
 SAMPLE, LANDMARKS, NEAREST, SKETCH = 8192, 256, 3, 128
+#: Documents that are sketched at a time.
+TOGETHER = 64
 #: Words whose ids a Python process remembers; the frequent ones come early, later ones are looked up again.
 MOST_WORDS = 700_000
 #: Bytes of text that are tokenized at a time.
@@ -54,25 +56,28 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 class WordIds(dict):
     """Maps a word (no ASCII white space) to its token ids, packed as unsigned 32-bit integers.
 
-    For tokenizers that drop white space, lower-case, and part letters from
-    other characters, so that a text's ids are those of its words in a row.
+    For byte-level tokenizers that drop white space, lower-case, and part letters
+    from other characters, so that a text's ids are those of its words in a row.
     """
 
     def __init__(self, path: str):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        #: The model's spelling of letters beyond ASCII: a character for each byte.
+        self.spelling = {ord(c): spelled(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
 
     def __missing__(self, word: str) -> bytes:
         parts = LETTERS_AND_MARKS.fullmatch(word)
         if parts and parts[2]:
             found = self[parts[1]] + self[parts[2]]
-        elif parts and word.isascii():
+        elif parts:
             # Nothing to normalise or part: the model alone gives the same ids in a fraction of the time.
-            found = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+            found = array("I", [token.id for token in self.model.tokenize(word.translate(self.spelling))]).tobytes()
         else:
             found = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
         self[word] = found
@@ -84,7 +89,7 @@ class WordIds(dict):
         lowered = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         split = pc.ascii_split_whitespace(lowered)  # an empty text has one empty word
         words = split.flatten().dictionary_encode()
-        known = [self[word] for word in words.dictionary.to_pylist()]
+        known = [self[word] for word in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
         while len(self) > MOST_WORDS:
             self.popitem()
         sizes = np.array([len(ids) // 4 for ids in known])
@@ -109,14 +114,26 @@ class Landmarks:
 
     def __init__(self, weights: np.ndarray):
         signs = np.random.default_rng(1).integers(0, 2, (len(weights), SKETCH), np.int8)
-        self.directions = (2 * signs - 1).astype(np.float32) * weights.astype(np.float32)[:, None]
+        # In steps of 2**-20 sums are exact in any order, so copies have equal sketches.
+        self.directions = (2 * signs - 1) * (np.round(weights * 2.0**20) / 2**20).astype(np.float32)[:, None]
         self.center = np.zeros(SKETCH, np.float32)
         self.places = np.zeros((1, SKETCH), np.float32)
 
     def sketches(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A direction for each document, given all documents' tokens in a row and where each starts."""
         ids = np.minimum(ids, len(self.directions) - 1)  # tokens that the sample lacks count as one
-        found = np.concatenate([np.add.reduceat(self.directions[ids[a:b]], own - a) for a, b, own in spans(starts, len(ids))])
+        bounds = np.append(starts, len(ids))
+        found = np.zeros((len(starts), SKETCH), np.float32)
+        for first in range(0, len(starts), TOGETHER):
+            own = bounds[first: first + TOGETHER + 1]
+            part = ids[own[0]: own[-1]]
+            occurs = np.zeros(len(self.directions), bool)
+            occurs[part] = True
+            terms = np.flatnonzero(occurs)
+            rows = np.repeat(np.arange(len(own) - 1), np.diff(own))
+            cells = rows * len(terms) + (np.cumsum(occurs) - 1)[part]
+            often = np.bincount(cells, minlength=(len(own) - 1) * len(terms)).reshape(-1, len(terms))
+            found[first: first + TOGETHER] = often.astype(float) @ self.directions[terms].astype(float)
         found /= np.maximum(np.linalg.norm(found, axis=1), 1e-9)[:, None]
         return found - self.center
 
@@ -155,15 +172,6 @@ class Landmarks:
         return name
 
 
-def spans(starts: np.ndarray, end: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Runs of whole documents of about 2**18 tokens: first token, end, and the documents' starts."""
-    cuts = np.unique(np.searchsorted(starts, np.arange(0, end, 1 << 18)))
-    for own in np.split(starts, cuts[cuts > 0]):
-        if len(own):
-            at = np.searchsorted(starts, own[-1], "right")
-            yield int(own[0]), int(starts[at]) if at < len(starts) else end, own
-
-
 def tokenized(documents: DataFrame, end_id: int, tokenizer: str, folder: str | None, landmarks: Broadcast | None = None) -> DataFrame:
     """(doc_id, name, tokens, ids) of each document; name: by the landmarks, else 0; ids: packed as unsigned 32-bit integers, or 16-bit if all fit."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +276,9 @@ class Index:
         """The score of every document for the terms of this one."""
         terms = self.terms[document]
         rows = self.row[terms]
-        found = self.dense[rows[rows >= 0]].sum(axis=0)
+        found = np.zeros(self.dense.shape[1], np.float32)
+        for row in rows[rows >= 0]:  # added one by one, they needn't be copied first
+            found += self.dense[row]
         terms = terms[rows < 0].astype(np.int64)
         first = self.starts[terms]
         sizes = self.starts[terms + 1] - first
@@ -279,6 +289,13 @@ class Index:
         return found
 
 
+def ranked(scores: np.ndarray, n: int) -> np.ndarray:
+    """Documents with a score, best first: at least the ``n`` best, or all if they are fewer."""
+    least = np.partition(scores, -n)[-n] if n < len(scores) else 0
+    found = np.flatnonzero((scores >= least) & (scores > 0))
+    return found[np.argsort(-scores[found], kind="stable")]
+
+
 def pack_shard(index: Index, tokens: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of (document, start, length), each token in exactly one.
 
@@ -293,7 +310,7 @@ def pack_shard(index: Index, tokens: np.ndarray, window: int) -> Iterator[list[t
                 break
             document, start = int(np.argmax(unused)), 0
             unused[document] = False
-        seed, near = document, None
+        seed, scores, near, wanted = document, None, np.zeros(0, int), SORTED
         while document >= 0:
             length = min(space, int(tokens[document]) - start)
             if length:
@@ -305,9 +322,11 @@ def pack_shard(index: Index, tokens: np.ndarray, window: int) -> Iterator[list[t
                 if start == tokens[document]:
                     document = -1
                 break  # the rest of a cut document starts the next sequence, with neighbours of its own
-            if near is None:
-                scores = index.likeness(seed) * unused
-                near = np.argsort(-scores, kind="stable")[: np.count_nonzero(scores > 0)]
+            if scores is None:
+                scores = index.likeness(seed)
+            if len(near) < FITTING and wanted:
+                near = ranked(scores * unused, wanted)
+                wanted = 8 * wanted if len(near) >= wanted else 0  # fewer than wanted: no others are left
             if not len(near):
                 document = -1
                 break
@@ -350,8 +369,8 @@ def pack(documents: DataFrame, window: int = 4096, end_id: int = 2, tokenizer: s
     tokens are its text's ids and ``end_id``; a null or empty text has only the
     latter. Rows with equal or null ids are documents of their own. ``tokenizer`` is a
     file in ``folder``, by default the one that the environment variable TOKENIZER_DIR
-    names where a task runs; it must drop white space, lower-case, and part letters
-    from other characters. Returns for each piece its doc_id, start (tokens of the
+    names where a task runs; it must be byte-level, drop white space, lower-case, and
+    part letters from other characters. Returns for each piece its doc_id, start (tokens of the
     document before it), length, ids_crc32 (of its ids as little-endian unsigned
     32-bit integers), the document's doc_tokens, sequence_id, and offset in the
     sequence. Sequences are full or have a power of two of tokens.
